@@ -92,3 +92,47 @@ def filter_actions(actions: DataFrame, users: DataFrame, tasks: DataFrame) -> Da
     kept = with_age.join(_bounded(t), cond, "inner")
     extra = [c for c in actions.columns if c not in ACTION_COLUMNS]
     return kept.select("task_id", *ACTION_COLUMNS, *extra)
+
+
+# Reference SQL (DuckDB) stating what the action reports return.
+ACTION_TIME_CHECK_SQL = (
+    "regexp_full_match(action_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
+    "AND try_strptime(action_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL"
+)
+
+VALID_ACTIONS_SQL = f"""
+SELECT *, try_strptime(action_time, '%Y-%m-%d %H:%M:%S') AS action_ts
+FROM user_visit_action
+WHERE {ACTION_TIME_CHECK_SQL}
+"""
+
+ACTIONS_WITH_KIND_SQL = f"""
+WITH a AS ({VALID_ACTIONS_SQL}),
+l AS (
+  SELECT *,
+    list_filter(list_transform(string_split(order_category_ids, ','), lambda x: TRY_CAST(trim(x) AS BIGINT)),
+                lambda x: x IS NOT NULL) AS o_ids,
+    list_filter(list_transform(string_split(pay_category_ids, ','), lambda x: TRY_CAST(trim(x) AS BIGINT)),
+                lambda x: x IS NOT NULL) AS p_ids,
+    click_category_id IS NOT NULL AND click_category_id <> -1 AS is_click
+  FROM a
+)
+SELECT *,
+  CASE WHEN is_click THEN 'click' WHEN len(o_ids) > 0 THEN 'order' WHEN len(p_ids) > 0 THEN 'pay' END AS kind,
+  CASE WHEN is_click THEN [click_category_id] WHEN len(o_ids) > 0 THEN o_ids WHEN len(p_ids) > 0 THEN p_ids END
+    AS category_ids
+FROM l
+"""
+
+CLASSIFIED_ACTIONS_SQL = f"""
+SELECT session_id, user_id, page_id, action_ts AS action_time, kind, category_ids
+FROM ({ACTIONS_WITH_KIND_SQL}) k
+WHERE kind IS NOT NULL
+"""
+
+ACTION_KIND_COUNTS_SQL = f"""
+SELECT coalesce(kind, CASE WHEN search_keyword IS NOT NULL THEN 'search' ELSE 'none' END) AS kind,
+       count(*) AS action_count
+FROM ({ACTIONS_WITH_KIND_SQL}) k
+GROUP BY 1
+"""

@@ -22,6 +22,7 @@ from shoplens.functions.jsonfmt import ordered_json_object
 from shoplens.functions.times import format_minute, minute_bucket
 from shoplens.sources.adlog import (
     CLICK_ORDER,
+    PARSED_CLICKS_SQL,
     clicks_from_records,
     distinct_records,
     rejects_from_records,
@@ -292,3 +293,78 @@ __all__ = [
     "top_ads_json",
     "user_ad_daily_clicks",
 ]
+
+
+# Reference SQL (DuckDB) stating what the ad reports return (threshold 100).
+CLICKS_OF_UNLISTED_USERS_SQL = f"""
+SELECT * FROM ({PARSED_CLICKS_SQL}) c
+WHERE user_id NOT IN (SELECT user_id FROM ad_blacklist WHERE user_id IS NOT NULL)
+"""
+
+CROSSING_CLICKS_SQL = f"""
+WITH o AS ({CLICKS_OF_UNLISTED_USERS_SQL}),
+n AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY user_id, day, ad_id ORDER BY click_time, kafka_partition, kafka_offset) AS rn
+  FROM o
+),
+x AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY click_time, kafka_partition, kafka_offset) AS first
+  FROM n WHERE rn = 101
+)
+SELECT user_id, day, ad_id, click_time, kafka_partition, kafka_offset FROM x WHERE first = 1
+"""
+
+ACCEPTED_CLICKS_SQL = f"""
+SELECT o.* FROM ({CLICKS_OF_UNLISTED_USERS_SQL}) o
+LEFT JOIN ({CROSSING_CLICKS_SQL}) x ON x.user_id = o.user_id
+WHERE x.user_id IS NULL
+   OR o.click_time < x.click_time
+   OR (o.click_time = x.click_time AND (o.kafka_partition < x.kafka_partition
+       OR (o.kafka_partition = x.kafka_partition AND o.kafka_offset <= x.kafka_offset)))
+"""
+
+NEWLY_LISTED_USERS_SQL = f"""
+SELECT user_id, day AS listed_day, ad_id AS listed_ad_id, click_time AS listed_at FROM ({CROSSING_CLICKS_SQL}) x
+"""
+
+INCLUSIVE_LISTED_USERS_SQL = f"""
+SELECT user_id, max(n) AS max_daily_ad_clicks FROM (
+  SELECT user_id, day, ad_id, count(*) AS n FROM ({PARSED_CLICKS_SQL}) c GROUP BY 1, 2, 3
+) GROUP BY user_id HAVING max(n) >= 100
+"""
+
+USER_AD_DAILY_CLICKS_SQL = f"""
+SELECT day, ad_id, user_id, count(*) AS click_count FROM ({ACCEPTED_CLICKS_SQL}) a GROUP BY 1, 2, 3
+"""
+
+AD_CLICK_TOTALS_SQL = f"""
+SELECT day, area, city, ad_id, count(*) AS click_count FROM ({ACCEPTED_CLICKS_SQL}) a GROUP BY 1, 2, 3, 4
+"""
+
+AREA_AD_TOTALS_SQL = f"""
+SELECT day, area, ad_id, CAST(sum(click_count) AS BIGINT) AS click_count FROM ({AD_CLICK_TOTALS_SQL}) t
+GROUP BY 1, 2, 3
+"""
+
+TOP_ADS_PER_AREA_SQL = f"""
+SELECT day, area, ad_id, click_count, rank FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY day, area ORDER BY click_count DESC, ad_id) AS INTEGER) AS rank
+  FROM ({AREA_AD_TOTALS_SQL}) t
+) WHERE rank <= 3
+"""
+
+AD_MINUTE_CLICKS_SQL = f"""
+SELECT ad_id, date_trunc('minute', click_time) AS minute, count(*) AS click_count
+FROM ({PARSED_CLICKS_SQL}) c GROUP BY 1, 2
+"""
+
+LAST_HOUR_AD_CLICKS_SQL = f"""
+WITH c AS ({PARSED_CLICKS_SQL}),
+m AS (SELECT max(epoch_ms(click_time)) AS latest FROM c),
+a AS (SELECT latest - (((latest % 20000) + 20000) % 20000) + 20000 AS as_of FROM m)
+SELECT ad_id, date_trunc('minute', click_time) AS minute, count(*) AS click_count
+FROM c, a
+WHERE epoch_ms(click_time) >= as_of - 3600000 AND epoch_ms(click_time) < as_of
+GROUP BY 1, 2
+"""

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.operators.actions import CLASSIFIED_ACTIONS_SQL
+
 TOP_K = 10
 
 
@@ -90,3 +92,38 @@ def category_top10_by_age_band(classified: DataFrame, users: DataFrame, k: int =
     )
     counts = category_counts(banded, keys=["age_band"])
     return rank_categories(counts, k, keys=["age_band"]).withColumn("rank", F.col("rank").cast("int"))
+
+
+# Reference SQL (DuckDB) stating what the category reports return.
+
+CATEGORY_ACTION_COUNTS_SQL = f"""
+WITH e AS (SELECT kind, unnest(category_ids) AS category_id FROM ({CLASSIFIED_ACTIONS_SQL}) c)
+SELECT category_id,
+  count(*) FILTER (WHERE kind = 'click') AS click_count,
+  count(*) FILTER (WHERE kind = 'order') AS order_count,
+  count(*) FILTER (WHERE kind = 'pay') AS pay_count
+FROM e GROUP BY category_id
+"""
+
+TOP_CATEGORIES_SQL = f"""
+SELECT * FROM (
+  SELECT *, CAST(row_number() OVER (
+      ORDER BY click_count DESC, order_count DESC, pay_count DESC, category_id) AS INTEGER) AS rank
+  FROM ({CATEGORY_ACTION_COUNTS_SQL}) c
+) WHERE rank <= 10
+"""
+
+CATEGORY_SESSION_CLICKS_SQL = f"""
+SELECT category_ids[1] AS category_id, session_id, count(*) AS click_count
+FROM ({CLASSIFIED_ACTIONS_SQL}) c WHERE kind = 'click'
+GROUP BY 1, 2
+"""
+
+TOP_SESSIONS_PER_CATEGORY_SQL = f"""
+SELECT category_id, session_id, click_count, rank FROM (
+  SELECT s.*, CAST(row_number() OVER (
+      PARTITION BY s.category_id ORDER BY s.click_count DESC, s.session_id) AS INTEGER) AS rank
+  FROM ({CATEGORY_SESSION_CLICKS_SQL}) s
+  WHERE s.category_id IN (SELECT category_id FROM ({TOP_CATEGORIES_SQL}) t)
+) WHERE rank <= 10
+"""

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.operators.actions import VALID_ACTIONS_SQL
+
 DEFAULT_FLOW = (1, 2, 3, 4, 5, 6, 7)
 
 
@@ -144,3 +146,34 @@ def task_page_conversion(kept: DataFrame, tasks: DataFrame) -> DataFrame:
         "page_views",
         (F.col("hop_count") / F.col("page_views")).alias("conversion_rate"),
     )
+
+
+# Reference SQL (DuckDB) stating what the page-flow reports return, flow 1..7.
+
+PAGE_HOPS_SQL = f"""
+SELECT * FROM (
+  SELECT page_id AS from_page,
+         lead(page_id) OVER (PARTITION BY session_id ORDER BY action_ts, page_id) AS to_page
+  FROM ({VALID_ACTIONS_SQL}) a
+) WHERE to_page IS NOT NULL
+"""
+
+PAGE_TRANSITION_COUNTS_SQL = f"""
+SELECT from_page, to_page, count(*) AS hop_count FROM ({PAGE_HOPS_SQL}) h GROUP BY 1, 2
+"""
+
+FLOW_PAGE_VIEWS_SQL = f"""
+SELECT page_id, count(*) AS page_views FROM ({VALID_ACTIONS_SQL}) a
+WHERE page_id IN (1, 2, 3, 4, 5, 6) GROUP BY page_id
+"""
+
+FLOW_HOP_COUNTS_SQL = f"""
+SELECT from_page, to_page, count(*) AS hop_count FROM ({PAGE_HOPS_SQL}) h
+WHERE (from_page, to_page) IN ((1, 2), (2, 3), (3, 4), (4, 5), (5, 6), (6, 7))
+GROUP BY 1, 2
+"""
+
+PAGE_CONVERSION_SQL = f"""
+SELECT h.from_page, h.to_page, h.hop_count, v.page_views, h.hop_count / v.page_views AS conversion_rate
+FROM ({FLOW_HOP_COUNTS_SQL}) h JOIN ({FLOW_PAGE_VIEWS_SQL}) v ON v.page_id = h.from_page
+"""

@@ -59,3 +59,34 @@ def duplicate_users(users: DataFrame) -> DataFrame:
         )
         .where(F.col("row_count") > 1)
     )
+
+
+# Reference SQL (DuckDB) stating what the quality reports return.
+DUPLICATE_USERS_SQL = """
+WITH v AS (
+  SELECT user_id, username, name, age, professional, gender, count(*) AS n FROM user_info GROUP BY ALL
+)
+SELECT user_id, CAST(sum(n) AS BIGINT) AS row_count, count(*) AS version_count,
+       coalesce(list_sort(list_distinct(list(age) FILTER (WHERE age IS NOT NULL))), []) AS ages
+FROM v GROUP BY user_id HAVING sum(n) > 1
+"""
+
+ACTION_QUALITY_REPORT_SQL = """
+WITH f AS (
+  SELECT a.*,
+    NOT coalesce(regexp_full_match(a.action_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                 AND try_strptime(a.action_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL, false) AS bad_time,
+    a.user_id NOT IN (SELECT user_id FROM user_info WHERE user_id IS NOT NULL) AS unknown_user,
+    a.city_id IS NULL OR a.city_id NOT IN (SELECT city_id FROM city_info WHERE city_id IS NOT NULL) AS unknown_city
+  FROM user_visit_action a
+),
+d AS (SELECT date, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM user_visit_action) GROUP BY date)
+SELECT f.date, count(*) AS row_count,
+  count(*) FILTER (WHERE bad_time) AS bad_time_count,
+  count(*) - any_value(d.distinct_rows) AS repeated_row_count,
+  count(*) FILTER (WHERE NOT bad_time AND substr(action_time, 1, 10) <> f.date) AS late_row_count,
+  count(*) FILTER (WHERE unknown_user) AS unknown_user_count,
+  count(*) FILTER (WHERE unknown_city) AS unknown_city_count
+FROM f JOIN d ON d.date = f.date
+GROUP BY f.date
+"""

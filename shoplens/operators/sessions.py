@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.ids import split_ids
 from shoplens.functions.numbers import percent
 from shoplens.functions.times import duration_ms
+from shoplens.operators.actions import ACTIONS_WITH_KIND_SQL, VALID_ACTIONS_SQL, with_kind
 
 MAX_VISIT_MS = 10_000
 MAX_STEPS = 5
@@ -153,8 +154,6 @@ def session_details(actions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def user_activity_summary(actions: DataFrame) -> DataFrame:
     """Per user: sessions, actions by kind, first and last action time."""
-    from shoplens.operators.actions import with_kind
-
     k = F.col("kind")
     return (
         with_kind(actions, search_kind=True)
@@ -170,3 +169,63 @@ def user_activity_summary(actions: DataFrame) -> DataFrame:
             F.max("action_ts").alias("last_action_time"),
         )
     )
+
+
+# Reference SQL (DuckDB) stating what the session reports return.
+
+SESSION_METRICS_SQL = f"""
+SELECT session_id, min(action_ts) AS start_time, max(action_ts) AS end_time,
+       epoch_ms(max(action_ts)) - epoch_ms(min(action_ts)) AS visit_length_ms,
+       count(*) AS step_length
+FROM ({VALID_ACTIONS_SQL}) a
+GROUP BY session_id
+"""
+
+
+def _shares_sql(group: str) -> str:
+    keys = f"{group}, " if group else ""
+    by = f"GROUP BY {group}" if group else ""
+    return f"""
+WITH s AS ({SESSION_METRICS_SQL}),
+c AS (
+  SELECT {keys}count(*) AS n,
+    count(*) FILTER (WHERE visit_length_ms <= 10000) AS v_le,
+    count(*) FILTER (WHERE visit_length_ms > 10000) AS v_gt,
+    count(*) FILTER (WHERE step_length <= 5) AS s_le,
+    count(*) FILTER (WHERE step_length > 5) AS s_gt
+  FROM (SELECT *, CAST(start_time AS DATE) AS day FROM s) s {by}
+)
+SELECT {keys}n AS session_count,
+  CASE WHEN n > 0 THEN floor(v_le / n * 1000 + 0.5) / 10 ELSE 0.0 END AS visit_le_10s_pct,
+  CASE WHEN n > 0 THEN floor(v_gt / n * 1000 + 0.5) / 10 ELSE 0.0 END AS visit_gt_10s_pct,
+  CASE WHEN n > 0 THEN floor(s_le / n * 1000 + 0.5) / 10 ELSE 0.0 END AS step_le_5_pct,
+  CASE WHEN n > 0 THEN floor(s_gt / n * 1000 + 0.5) / 10 ELSE 0.0 END AS step_gt_5_pct
+FROM c
+"""
+
+
+SESSION_STATS_SQL = _shares_sql("")
+DAILY_SESSION_STATS_SQL = _shares_sql("day")
+
+LONG_SESSION_COUNT_SQL = f"""
+SELECT count(*) AS session_count, count(*) FILTER (WHERE visit_length_ms > 10000) AS long_session_count
+FROM ({SESSION_METRICS_SQL}) s
+"""
+
+SESSION_STEP_HISTOGRAM_SQL = f"""
+SELECT step_length, count(*) AS session_count FROM ({SESSION_METRICS_SQL}) s GROUP BY step_length
+"""
+
+USER_ACTIVITY_SUMMARY_SQL = f"""
+WITH k AS (
+  SELECT *, coalesce(kind, CASE WHEN search_keyword IS NOT NULL THEN 'search' ELSE 'none' END) AS k
+  FROM ({ACTIONS_WITH_KIND_SQL}) x
+)
+SELECT user_id, count(DISTINCT session_id) AS session_count, count(*) AS action_count,
+  count(*) FILTER (WHERE k = 'click') AS click_count,
+  count(*) FILTER (WHERE k = 'order') AS order_count,
+  count(*) FILTER (WHERE k = 'pay') AS pay_count,
+  count(*) FILTER (WHERE k = 'search') AS search_count,
+  min(action_ts) AS first_action_time, max(action_ts) AS last_action_time
+FROM k GROUP BY user_id
+"""

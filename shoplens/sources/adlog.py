@@ -165,3 +165,22 @@ def read_ad_log_stream(
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(source)
+
+
+# Reference SQL (DuckDB): one typed click per distinct valid record.
+PARSED_CLICKS_SQL = """
+WITH r AS (SELECT DISTINCT ON (kafka_partition, kafka_offset) * FROM ad_log),
+f AS (SELECT kafka_partition, kafka_offset, string_split(value, ' ') AS p FROM r),
+v AS (
+  SELECT kafka_partition, kafka_offset, p,
+    CASE WHEN regexp_full_match(p[1], '-?[0-9]+') THEN TRY_CAST(p[1] AS BIGINT) END AS ms,
+    CASE WHEN regexp_full_match(p[4], '-?[0-9]+') THEN TRY_CAST(p[4] AS BIGINT) END AS u,
+    CASE WHEN regexp_full_match(p[5], '-?[0-9]+') THEN TRY_CAST(p[5] AS BIGINT) END AS a
+  FROM f WHERE len(p) >= 5
+)
+SELECT kafka_partition, kafka_offset, epoch_ms(ms) AS click_time, CAST(epoch_ms(ms) AS DATE) AS day,
+       p[2] AS area, p[3] AS city, u AS user_id, a AS ad_id
+FROM v
+WHERE ms IS NOT NULL AND u IS NOT NULL AND a IS NOT NULL
+  AND ms BETWEEN -62135596800000 AND 253402300799999
+"""
