@@ -11,11 +11,6 @@ from shoplens.sources.tables import USER_VISIT_ACTION
 
 ACTION_COLUMNS = [f.name for f in USER_VISIT_ACTION.fields]
 
-# A task's task list is broadcast to every scan task, so it must stay small;
-# above this many tasks the join is left to the planner.
-MAX_BROADCAST_TASKS = 10_000
-
-
 def valid_actions(raw: DataFrame) -> DataFrame:
     """Rows whose ``action_time`` is exactly ``yyyy-MM-dd HH:mm:ss``, with the
     parsed time as ``action_ts``. Repeated rows count again."""
@@ -65,20 +60,16 @@ def action_kind_counts(actions: DataFrame) -> DataFrame:
     )
 
 
-def _bounded(tasks: DataFrame) -> DataFrame:
-    n = tasks.count()
-    return F.broadcast(tasks) if n <= MAX_BROADCAST_TASKS else tasks
-
-
 def filter_actions(actions: DataFrame, users: DataFrame, tasks: DataFrame) -> DataFrame:
     """Per valid task, the actions inside its exclusive date range by users in
     its exclusive age range; ``task_id`` is prepended.
 
     ``actions`` are valid actions, ``tasks`` the output of ``valid_tasks``.
     The user join is an inner equi-join, so actions of unknown users go and a
-    user listed twice doubles its actions. The task list is small and
-    broadcast, so matching actions to tasks is a map-side filter with no
-    shuffle of the action log.
+    user listed twice doubles its actions. Matching actions to tasks is a
+    range condition; the planner broadcasts the task list when its measured
+    size is under the broadcast threshold (a run holds a handful of tasks),
+    which makes it a map-side filter with no shuffle of the action log.
     """
     day = parse_day("date")
     with_age = actions.join(users.select("user_id", "age"), "user_id", "inner").withColumn("_day", day)
@@ -89,7 +80,7 @@ def filter_actions(actions: DataFrame, users: DataFrame, tasks: DataFrame) -> Da
         & (t.start_age.isNull() | (with_age["age"] > t.start_age))
         & (t.end_age.isNull() | (with_age["age"] < t.end_age))
     )
-    kept = with_age.join(_bounded(t), cond, "inner")
+    kept = with_age.join(t, cond, "inner")
     extra = [c for c in actions.columns if c not in ACTION_COLUMNS]
     return kept.select("task_id", *ACTION_COLUMNS, *extra)
 

@@ -181,28 +181,38 @@ def sliding_ad_clicks(clicks: DataFrame, length_ms: int = WINDOW_MS, slide_ms: i
     """Per sliding window ``[w, w + length)`` (``w`` a multiple of the slide
     since the epoch), ad and minute: the clicks in both.
 
-    Clicks are first counted in slide-length panes; each pane (not each
-    click) is then expanded into the ``length / slide`` windows that contain
-    it with ``explode(sequence(...))``, which stays inside generated code. A
-    20-second pane always lies inside one minute.
+    One aggregation counts each (ad, minute) in its slide-length panes
+    (three 20-second sub-counts). Each minute row is then expanded, without
+    another shuffle, into the windows that overlap it; a window's count for
+    the minute is the sum of the panes it covers, and windows covering only
+    empty panes are dropped. Every output row is produced exactly once.
     """
-    panes = ad_panes(clicks, f"{slide_ms // 1000} seconds")
-    n = length_ms // slide_ms
-    pane_ms = F.unix_millis("pane_start")
-    expanded = panes.select(
-        "ad_id",
-        F.explode(F.sequence(pane_ms - (n - 1) * slide_ms, pane_ms, F.lit(slide_ms))).alias("_w"),
-        minute_bucket("pane_start").alias("minute"),
-        "click_count",
+    panes_per_minute = 60_000 // slide_ms
+    ms = F.unix_millis("click_time")
+    minute_ms = ms - F.pmod(ms, F.lit(60_000))
+    pane_no = F.floor(F.pmod(ms, F.lit(60_000)) / slide_ms)
+    per_minute = clicks.groupBy("ad_id", minute_ms.alias("_m")).agg(
+        *[F.count_if(pane_no == j).alias(f"_c{j}") for j in range(panes_per_minute)]
     )
-    agg = expanded.groupBy("_w", "ad_id", "minute").agg(F.sum("click_count").alias("click_count"))
-    return agg.select(
+    first = F.col("_m") - length_ms + slide_ms
+    last = F.col("_m") + (panes_per_minute - 1) * slide_ms
+    expanded = per_minute.select(
+        "ad_id", "_m", *[f"_c{j}" for j in range(panes_per_minute)],
+        F.explode(F.sequence(first, last, F.lit(slide_ms))).alias("_w"),
+    )
+    w = F.col("_w")
+    count = F.lit(0)
+    for j in range(panes_per_minute):
+        pane = F.col("_m") + j * slide_ms
+        covered = (w <= pane) & (w > pane - length_ms)
+        count = count + F.when(covered, F.col(f"_c{j}")).otherwise(F.lit(0))
+    return expanded.select(
         F.timestamp_millis("_w").alias("window_start"),
-        F.timestamp_millis(F.col("_w") + length_ms).alias("window_end"),
+        F.timestamp_millis(w + length_ms).alias("window_end"),
         "ad_id",
-        "minute",
-        "click_count",
-    )
+        F.timestamp_millis("_m").alias("minute"),
+        count.alias("click_count"),
+    ).where(F.col("click_count") > 0)
 
 
 def ad_daily_rollup(accepted: DataFrame) -> DataFrame:
