@@ -378,3 +378,13 @@ FROM c, a
 WHERE epoch_ms(click_time) >= as_of - 3600000 AND epoch_ms(click_time) < as_of
 GROUP BY 1, 2
 """
+
+
+def hourly_ad_click_curve(accepted: DataFrame) -> DataFrame:
+    """Accepted clicks per UTC hour of day (0-23) and area over all days, and
+    the number of distinct days contributing, to size stream triggers and
+    lateness limits."""
+    return accepted.groupBy(F.hour("click_time").alias("hour_of_day"), "area").agg(
+        F.count(F.lit(1)).alias("click_count"),
+        F.count_distinct("day").alias("day_count"),
+    )

@@ -229,3 +229,16 @@ SELECT user_id, count(DISTINCT session_id) AS session_count, count(*) AS action_
   min(action_ts) AS first_action_time, max(action_ts) AS last_action_time
 FROM k GROUP BY user_id
 """
+
+
+def session_page_depth(actions: DataFrame) -> DataFrame:
+    """Per session: distinct pages visited, the landing page (page of the
+    earliest action) and the exit page (page of the latest action), ties in
+    time broken by the smaller page id first."""
+    order = F.struct(F.col("action_ts"), F.col("page_id"))
+    return actions.groupBy("session_id").agg(
+        F.count_distinct("page_id").alias("distinct_pages"),
+        F.min_by("page_id", order).alias("landing_page"),
+        F.max_by("page_id", order).alias("exit_page"),
+        F.count(F.lit(1)).alias("step_length"),
+    )

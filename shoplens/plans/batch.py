@@ -27,8 +27,6 @@ from shoplens.sources import sinks
 from shoplens.sources import tasks as T
 from shoplens.sources.tables import read_table
 
-CLICK_SELECT = L.CLICK_COLUMNS
-
 
 def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     use_utc(spark)
@@ -152,6 +150,10 @@ def approx_ad_reach(spark: SparkSession, base_dir: str) -> DataFrame:
     return AD.approx_ad_reach(_accepted(spark, base_dir))
 
 
+def hourly_ad_click_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    return AD.hourly_ad_click_curve(_accepted(spark, base_dir))
+
+
 def late_click_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return AD.late_click_profile(_t(spark, base_dir, "ad_log"))
 
@@ -321,6 +323,10 @@ def session_details(spark: SparkSession, base_dir: str) -> DataFrame:
     return SE.session_details(_actions(spark, base_dir))
 
 
+def session_page_depth(spark: SparkSession, base_dir: str) -> DataFrame:
+    return SE.session_page_depth(_actions(spark, base_dir))
+
+
 def user_activity_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return SE.user_activity_summary(_actions(spark, base_dir))
 

@@ -219,3 +219,21 @@ def test_sliding_windows_sum_to_window_counts(spark, small):
         assert r["sum(click_count)"] == true
     per_click_windows = got.agg({"click_count": "sum"}).collect()[0][0]
     assert per_click_windows == 180 * len(clicks)
+
+
+def test_session_page_depth_brute_force(spark, folder):
+    by = defaultdict(list)
+    for a in _actions(spark, folder):
+        by[a["session_id"]].append((a["action_ts"], a["page_id"]))
+    expected = sorted(
+        ((sid, len({p for _, p in acts}), min(acts)[1], max(acts)[1], len(acts)) for sid, acts in by.items()), key=repr
+    )
+    assert rows(B.session_page_depth(spark, folder)) == expected
+
+
+def test_hourly_click_curve_sums_to_accepted(spark, folder):
+    accepted = B.drop_blacklisted(spark, folder).collect()
+    curve = B.hourly_ad_click_curve(spark, folder).collect()
+    assert sum(r.click_count for r in curve) == len(accepted)
+    want = Counter((c.click_time.hour, c.area) for c in accepted)
+    assert {(r.hour_of_day, r.area): r.click_count for r in curve} == dict(want)
