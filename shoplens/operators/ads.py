@@ -388,3 +388,50 @@ def hourly_ad_click_curve(accepted: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("click_count"),
         F.count_distinct("day").alias("day_count"),
     )
+
+LATE_CLICK_PROFILE_SQL = f"""
+WITH c AS ({PARSED_CLICKS_SQL}),
+r AS (SELECT DISTINCT ON (kafka_partition, kafka_offset) kafka_partition, kafka_offset, arrival_time FROM ad_log),
+d AS (
+  SELECT c.day, epoch_ms(r.arrival_time) - epoch_ms(c.click_time) AS delay_ms
+  FROM c JOIN r ON r.kafka_partition = c.kafka_partition AND r.kafka_offset = c.kafka_offset
+)
+SELECT day, count(*) AS click_count,
+  count(*) FILTER (WHERE delay_ms > 3600000) AS late_1h_count,
+  count(*) FILTER (WHERE delay_ms > 86400000) AS late_1d_count,
+  max(delay_ms) AS max_delay_ms
+FROM d GROUP BY day
+"""
+
+AD_DAILY_ROLLUP_SQL = f"""
+SELECT day, ad_id, count(*) AS click_count, count(DISTINCT user_id) AS user_count,
+       count(DISTINCT [area, city]) AS city_count
+FROM ({ACCEPTED_CLICKS_SQL}) a GROUP BY 1, 2
+"""
+
+TOP_ADS_PER_CITY_SQL = f"""
+SELECT day, area, city, ad_id, click_count, rank FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY day, area, city ORDER BY click_count DESC, ad_id) AS INTEGER) AS rank
+  FROM ({AD_CLICK_TOTALS_SQL}) t
+) WHERE rank <= 3
+"""
+
+TOP_ADS_JSON_SQL = f"""
+SELECT day, area,
+  '{{' || string_agg('"' || CAST(ad_id AS VARCHAR) || '":' || CAST(click_count AS VARCHAR), ',' ORDER BY rank) || '}}'
+    AS top_ads
+FROM ({TOP_ADS_PER_AREA_SQL}) t GROUP BY day, area
+"""
+
+LAST_HOUR_JSON_SQL = f"""
+SELECT ad_id,
+  '{{' || string_agg('"' || strftime(minute, '%H:%M') || '":' || CAST(click_count AS VARCHAR), ',' ORDER BY minute)
+    || '}}' AS minute_counts
+FROM ({LAST_HOUR_AD_CLICKS_SQL}) m GROUP BY ad_id
+"""
+
+HOURLY_AD_CLICK_CURVE_SQL = f"""
+SELECT CAST(hour(click_time) AS INTEGER) AS hour_of_day, area, count(*) AS click_count,
+       count(DISTINCT day) AS day_count
+FROM ({ACCEPTED_CLICKS_SQL}) a GROUP BY 1, 2
+"""

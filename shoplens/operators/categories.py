@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.operators.actions import CLASSIFIED_ACTIONS_SQL
+from shoplens.operators.actions import ACTIONS_WITH_KIND_SQL, CLASSIFIED_ACTIONS_SQL
 
 TOP_K = 10
 
@@ -127,3 +127,24 @@ SELECT category_id, session_id, click_count, rank FROM (
   WHERE s.category_id IN (SELECT category_id FROM ({TOP_CATEGORIES_SQL}) t)
 ) WHERE rank <= 10
 """
+
+CATEGORY_TOP10_BY_AGE_BAND_SQL = f"""
+WITH b AS (
+  SELECT k.kind, k.category_ids, CAST(floor(u.age / 10.0) * 10 AS INTEGER) AS age_band
+  FROM ({ACTIONS_WITH_KIND_SQL}) k JOIN user_info u ON u.user_id = k.user_id
+  WHERE k.kind IS NOT NULL AND u.age IS NOT NULL
+),
+e AS (SELECT age_band, kind, unnest(category_ids) AS category_id FROM b),
+c AS (
+  SELECT age_band, category_id,
+    count(*) FILTER (WHERE kind = 'click') AS click_count,
+    count(*) FILTER (WHERE kind = 'order') AS order_count,
+    count(*) FILTER (WHERE kind = 'pay') AS pay_count
+  FROM e GROUP BY 1, 2
+)
+SELECT * FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY age_band
+      ORDER BY click_count DESC, order_count DESC, pay_count DESC, category_id) AS INTEGER) AS rank
+  FROM c
+) WHERE rank <= 10
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.numbers import percent, percent_text
+from shoplens.operators.actions import ACTIONS_WITH_KIND_SQL
 
 TOP_PRODUCTS_PER_AREA = 3
 TOP_PRODUCTS = 10
@@ -101,3 +102,61 @@ def top_clicked_products(classified: DataFrame, products: DataFrame, k: int = TO
     return top.join(products.select("product_id", "product_name"), "product_id", "left").select(
         "product_id", "product_name", "click_count", "session_count", F.col("rank").cast("int").alias("rank")
     )
+
+
+# Reference SQL (DuckDB) stating what the regional reports return.
+CLICKS_WITH_AREA_SQL = f"""
+SELECT k.*, ci.city_name, ci.area, k.category_ids[1] AS category_id
+FROM ({ACTIONS_WITH_KIND_SQL}) k JOIN city_info ci ON ci.city_id = k.city_id
+WHERE k.kind = 'click'
+"""
+
+CITY_CLICK_SHARES_SQL = f"""
+WITH c AS (SELECT area, city_name, count(*) AS n FROM ({CLICKS_WITH_AREA_SQL}) k GROUP BY 1, 2),
+t AS (SELECT *, sum(n) OVER (PARTITION BY area) AS total FROM c)
+SELECT area, CAST(any_value(total) AS BIGINT) AS click_count,
+  string_agg(city_name || ' ' || printf('%.1f', floor(n / total * 1000 + 0.5) / 10) || '%', ', '
+             ORDER BY n DESC, city_name) AS city_remark
+FROM t GROUP BY area
+"""
+
+AREA_CATEGORY_CLICKS_SQL = f"""
+SELECT area, category_id, count(*) AS click_count, count(DISTINCT user_id) AS user_count
+FROM ({CLICKS_WITH_AREA_SQL}) k GROUP BY 1, 2
+"""
+
+AREA_TOP_PRODUCTS_SQL = f"""
+WITH pc AS (
+  SELECT area, click_product_id AS product_id, city_name, count(*) AS n
+  FROM ({CLICKS_WITH_AREA_SQL}) k
+  WHERE click_product_id IS NOT NULL AND click_product_id <> -1
+  GROUP BY 1, 2, 3
+),
+p AS (SELECT area, product_id, sum(n) AS click_count FROM pc GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY area ORDER BY click_count DESC, product_id) AS rank FROM p),
+rem AS (
+  SELECT pc.area, pc.product_id,
+    string_agg(pc.city_name || ' ' || printf('%.1f', floor(pc.n / r.click_count * 1000 + 0.5) / 10) || '%', ', '
+               ORDER BY pc.n DESC, pc.city_name) AS city_remark
+  FROM pc JOIN r ON r.area = pc.area AND r.product_id = pc.product_id
+  WHERE r.rank <= 3 GROUP BY 1, 2
+)
+SELECT r.area, CAST(r.rank AS INTEGER) AS rank, r.product_id, pi.product_name,
+       CAST(r.click_count AS BIGINT) AS click_count, rem.city_remark
+FROM r JOIN rem ON rem.area = r.area AND rem.product_id = r.product_id
+LEFT JOIN product_info pi ON pi.product_id = r.product_id
+WHERE r.rank <= 3
+"""
+
+TOP_CLICKED_PRODUCTS_SQL = f"""
+WITH p AS (
+  SELECT click_product_id AS product_id, count(*) AS click_count, count(DISTINCT session_id) AS session_count
+  FROM ({ACTIONS_WITH_KIND_SQL}) k
+  WHERE kind = 'click' AND click_product_id IS NOT NULL AND click_product_id <> -1
+  GROUP BY 1
+),
+r AS (SELECT *, CAST(row_number() OVER (ORDER BY click_count DESC, product_id) AS INTEGER) AS rank FROM p)
+SELECT r.product_id, pi.product_name, r.click_count, r.session_count, r.rank
+FROM r LEFT JOIN product_info pi ON pi.product_id = r.product_id
+WHERE r.rank <= 10
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.times import hour_bucket
+from shoplens.operators.sessions import SESSION_METRICS_SQL
 
 SAMPLE_SIZE = 1000
 DEFAULT_SEED = 20181126
@@ -69,3 +70,14 @@ def sample_exact(df: DataFrame, n: int = SAMPLE_SIZE, seed: int = DEFAULT_SEED)
     keeps its ``n`` smallest draw keys, then one small merge.
     """
     return df.orderBy(draw_key(seed), F.col("session_id")).limit(n)
+
+
+# Reference SQL (DuckDB): sessions per start hour and each hour's quota of 1000.
+HOURLY_SESSION_QUOTA_SQL = f"""
+WITH s AS ({SESSION_METRICS_SQL}),
+h AS (SELECT date_trunc('hour', start_time) AS hour_start, count(*) AS session_count FROM s GROUP BY 1),
+t AS (SELECT count(*) AS total FROM s)
+SELECT hour_start, session_count,
+       CAST(least(session_count, floor(session_count * 1000.0 / total + 0.5)) AS BIGINT) AS quota
+FROM h, t
+"""

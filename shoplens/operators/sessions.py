@@ -242,3 +242,11 @@ def session_page_depth(actions: DataFrame) -> DataFrame:
         F.max_by("page_id", order).alias("exit_page"),
         F.count(F.lit(1)).alias("step_length"),
     )
+
+SESSION_PAGE_DEPTH_SQL = f"""
+SELECT session_id, count(DISTINCT page_id) AS distinct_pages,
+       arg_min(page_id, (action_ts, page_id)) AS landing_page,
+       arg_max(page_id, (action_ts, page_id)) AS exit_page,
+       count(*) AS step_length
+FROM ({VALID_ACTIONS_SQL}) a GROUP BY session_id
+"""

@@ -87,3 +87,24 @@ def load_user_actions(raw: DataFrame, table_path: str, quarantine_path: str) ->
     n_kept = kept_obs.get["n"]
     n_bad = bad_obs.get["n"]
     return LoadCounts(read=n_kept + n_bad, kept=n_kept, quarantined=n_bad)
+
+
+# Reference SQL (DuckDB): the typed rows of the action ingest.
+def _ids_sql(column: str) -> str:
+    return (
+        f"list_filter(list_transform(string_split({column}, ','), lambda x: TRY_CAST(trim(x) AS BIGINT)), "
+        f"lambda x: x IS NOT NULL) AS {column}"
+    )
+
+
+TYPED_ACTIONS_SQL = f"""
+SELECT CAST(try_strptime(date, '%Y-%m-%d') AS DATE) AS date, user_id, session_id, page_id,
+       try_strptime(action_time, '%Y-%m-%d %H:%M:%S') AS action_time, search_keyword,
+       nullif(click_category_id, -1) AS click_category_id, nullif(click_product_id, -1) AS click_product_id,
+       {_ids_sql('order_category_ids')}, {_ids_sql('order_product_ids')},
+       {_ids_sql('pay_category_ids')}, {_ids_sql('pay_product_ids')}, city_id
+FROM user_visit_action
+WHERE regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime(date, '%Y-%m-%d') IS NOT NULL
+  AND regexp_full_match(action_time, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+  AND try_strptime(action_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+"""

@@ -11,8 +11,11 @@ from shoplens.operators import ads as AD
 from shoplens.operators import categories as C
 from shoplens.operators import pageflow as P
 from shoplens.operators import quality as Q
+from shoplens.operators import regions as R
+from shoplens.operators import sampling as S
 from shoplens.operators import sessions as SE
 from shoplens.plans import batch as B
+from shoplens.sources import actions as SA
 from shoplens.sources import adlog as L
 
 from tests.helpers import duck_rows, rows
@@ -49,6 +52,20 @@ CASES = [
     (B.user_activity_summary, SE.USER_ACTIVITY_SUMMARY_SQL),
     (B.duplicate_users, Q.DUPLICATE_USERS_SQL),
     (B.action_quality_report, Q.ACTION_QUALITY_REPORT_SQL),
+    (B.late_click_profile, AD.LATE_CLICK_PROFILE_SQL),
+    (B.ad_daily_rollup, AD.AD_DAILY_ROLLUP_SQL),
+    (B.top_ads_per_city, AD.TOP_ADS_PER_CITY_SQL),
+    (B.top_ads_json, AD.TOP_ADS_JSON_SQL),
+    (B.last_hour_json, AD.LAST_HOUR_JSON_SQL),
+    (B.hourly_ad_click_curve, AD.HOURLY_AD_CLICK_CURVE_SQL),
+    (B.city_click_shares, R.CITY_CLICK_SHARES_SQL),
+    (B.area_category_clicks, R.AREA_CATEGORY_CLICKS_SQL),
+    (B.area_top_products, R.AREA_TOP_PRODUCTS_SQL),
+    (B.top_clicked_products, R.TOP_CLICKED_PRODUCTS_SQL),
+    (B.category_top10_by_age_band, C.CATEGORY_TOP10_BY_AGE_BAND_SQL),
+    (B.hourly_session_quota, S.HOURLY_SESSION_QUOTA_SQL),
+    (B.session_page_depth, SE.SESSION_PAGE_DEPTH_SQL),
+    (B.load_user_actions, SA.TYPED_ACTIONS_SQL),
 ]
 
 
