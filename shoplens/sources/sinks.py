@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -57,9 +57,13 @@ def is_committed(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def write_version(df: DataFrame, view: str, batch_id: int) -> None:
-    """Write (or rewrite, on replay) the version of ``view`` for ``batch_id``."""
-    df.write.mode("overwrite").parquet(f"{view}/{VERSION}={batch_id}")
+def write_version(df: DataFrame, view: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+    """Write (or rewrite, on replay) the version of ``view`` for ``batch_id``,
+    optionally partitioned (by day, so readers can prune old days)."""
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{view}/{VERSION}={batch_id}")
 
 
 def write_version_once(spark: SparkSession, df: DataFrame, path: str, batch_id: int) -> bool:
@@ -79,11 +83,20 @@ def _versioned(schema: T.StructType) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField(VERSION, T.LongType())])
 
 
-def read_latest(spark: SparkSession, view: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
-    """Merge on read: per key, the row of the newest version."""
+def read_latest(
+    spark: SparkSession, view: str, keys: Sequence[str], schema: T.StructType, where: Column | None = None
+) -> DataFrame:
+    """Merge on read: per key, the row of the newest version.
+
+    ``where`` filters the versions before the merge; on a partition column
+    (``day``) it prunes whole folders, so a reader touches only those days.
+    """
     versions = read_if_exists(spark, view, _versioned(schema))
+    if where is not None:
+        versions = versions.where(where)
     w = Window.partitionBy(*keys).orderBy(F.desc(VERSION))
-    return versions.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", VERSION)
+    latest = versions.withColumn("_r", F.row_number().over(w)).where("_r = 1")
+    return latest.select(*schema.names)
 
 
 def read_versions(spark: SparkSession, view: str, schema: T.StructType) -> DataFrame:
@@ -95,12 +108,12 @@ def read_newest_version(spark: SparkSession, view: str, schema: T.StructType) ->
     """For views replaced whole each refresh: the rows of the newest version."""
     versions = read_versions(spark, view, schema)
     newest = versions.select(F.max(VERSION)).scalar()
-    return versions.where(F.col(VERSION) == newest).drop(VERSION)
+    return versions.where(F.col(VERSION) == newest).select(*schema.names)
 
 
-def keyed_upsert(df: DataFrame, view: str, batch_id: int) -> None:
+def keyed_upsert(df: DataFrame, view: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Publish the latest values of the changed keys in ``df`` (``HSET``-like)."""
-    write_version(df, view, batch_id)
+    write_version(df, view, batch_id, partition_by)
 
 
 def add_to_blacklist(spark: SparkSession, new_users: DataFrame, blacklist_path: str, batch_id: int) -> None:

@@ -118,3 +118,21 @@ def test_batch_form_agrees(spark, stored_blacklist):
     assert top == {"north": '{"1":4,"2":1,"3":1}', "south": '{"1":1}'}
     hour = dict(rows(AD.last_hour_json(AD.last_hour_ad_clicks(clicks))))
     assert hour[1] == '{"10:01":1,"11:00":1}'
+
+
+def test_stream_views_equal_batch_forms(spark, small):
+    from shoplens.plans import batch as B
+    from shoplens.plans import streams as ST
+
+    paths = ST._run(spark, small, PL.STAGES)
+    pairs = [
+        (PL.read_clicks(spark, paths), B.parse_ad_log(spark, small)),
+        (PL.read_view(spark, paths, "ad_click_totals"), B.ad_click_totals(spark, small)),
+        (PL.read_view(spark, paths, "user_ad_daily_clicks"), B.user_ad_daily_clicks(spark, small)),
+        (PL.read_view(spark, paths, "top3_ads_per_day"), B.top_ads_json(spark, small)),
+        (PL.read_view(spark, paths, "last_hour_ads_click"), B.last_hour_json(spark, small)),
+    ]
+    for stream_df, batch_df in pairs:
+        assert rows(stream_df) == rows(batch_df)
+    listed = {r.user_id for r in PL.read_blacklist(spark, paths, f"{small}/ad_blacklist.parquet").collect() if r.newly_listed}
+    assert listed == {r.user_id for r in B.blacklist_users(spark, small).collect()}
