@@ -17,16 +17,42 @@ from shoplens.operators.actions import VALID_ACTIONS_SQL
 DEFAULT_FLOW = (1, 2, 3, 4, 5, 6, 7)
 
 
-def page_hops(actions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """``from_page, to_page, from_ts`` for each action and the next one of its
-    session, ordered by time, ties by page. ``n`` actions give ``n - 1`` hops."""
-    w = Window.partitionBy(*keys, "session_id").orderBy("action_ts", "page_id")
-    nxt = F.lead("page_id").over(w)
-    return (
-        actions.select(*keys, "session_id", "action_ts", "page_id", nxt.alias("to_page"))
+HOP_BUCKET_SECONDS = 3600
+
+
+def page_hops(actions: DataFrame, keys: Sequence[str] = (), bucket_seconds: int = HOP_BUCKET_SECONDS) -> DataFrame:
+    """``session_id, from_page, to_page, from_ts`` for each action and the next one of its
+    session, ordered by time, ties by page. ``n`` actions give ``n - 1`` hops.
+
+    A session is cut into time buckets, so that one very long session (a
+    crawler) is spread over many window partitions instead of one task.
+    Hops inside a bucket come from ``lead`` over (session, bucket); the hop
+    from a bucket's last action to the next bucket's first action comes from a
+    per-bucket first/last table, which has one row per bucket.
+    """
+    bucket = F.floor(F.unix_seconds("action_ts") / bucket_seconds)
+    order = F.struct(F.col("action_ts").alias("t"), F.col("page_id").alias("p"))
+    a = actions.select(*keys, "session_id", "action_ts", "page_id", bucket.alias("_b"))
+    w = Window.partitionBy(*keys, "session_id", "_b").orderBy("action_ts", "page_id")
+    inside = (
+        a.select(*keys, "session_id", "action_ts", "page_id", F.lead("page_id").over(w).alias("to_page"))
         .where(F.col("to_page").isNotNull())
-        .select(*keys, F.col("page_id").alias("from_page"), "to_page", F.col("action_ts").alias("from_ts"))
+        .select(*keys, "session_id", F.col("page_id").alias("from_page"), "to_page", F.col("action_ts").alias("from_ts"))
+    )
+    ends = a.groupBy(*keys, "session_id", "_b").agg(F.min(order).alias("_first"), F.max(order).alias("_last"))
+    nxt = F.lead("_first").over(Window.partitionBy(*keys, "session_id").orderBy("_b"))
+    across = (
+        ends.select(*keys, "session_id", "_last", nxt.alias("_next"))
+        .where(F.col("_next").isNotNull())
+        .select(
+            *keys,
+            "session_id",
+            F.col("_last.p").alias("from_page"),
+            F.col("_next.p").alias("to_page"),
+            F.col("_last.t").alias("from_ts"),
+        )
     )
+    return inside.unionByName(across)
 
 
 def page_transition_counts(hops: DataFrame) -> DataFrame:

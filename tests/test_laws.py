@@ -237,3 +237,12 @@ def test_hourly_click_curve_sums_to_accepted(spark, folder):
     assert sum(r.click_count for r in curve) == len(accepted)
     want = Counter((c.click_time.hour, c.area) for c in accepted)
     assert {(r.hour_of_day, r.area): r.click_count for r in curve} == dict(want)
+
+
+def test_page_hops_do_not_depend_on_bucket_width(spark, folder):
+    from shoplens.operators import pageflow as P
+
+    actions = B._actions(spark, folder)
+    wide = rows(P.page_transition_counts(P.page_hops(actions)))
+    assert rows(P.page_transition_counts(P.page_hops(actions, bucket_seconds=1))) == wide
+    assert rows(P.page_transition_counts(P.page_hops(actions, bucket_seconds=60))) == wide
