@@ -435,3 +435,25 @@ SELECT CAST(hour(click_time) AS INTEGER) AS hour_of_day, area, count(*) AS click
        count(DISTINCT day) AS day_count
 FROM ({ACCEPTED_CLICKS_SQL}) a GROUP BY 1, 2
 """
+
+AD_CLICK_FILTER_SUMMARY_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (kafka_partition, kafka_offset) * FROM ad_log),
+c AS ({PARSED_CLICKS_SQL}),
+a AS ({ACCEPTED_CLICKS_SQL}),
+s AS (
+  SELECT CAST(timezone('UTC', r.arrival_time) AS DATE) AS arrival_day,
+         c.kafka_offset IS NOT NULL AS valid, a.kafka_offset IS NOT NULL AS accepted
+  FROM r
+  LEFT JOIN c ON c.kafka_partition = r.kafka_partition AND c.kafka_offset = r.kafka_offset
+  LEFT JOIN a ON a.kafka_partition = r.kafka_partition AND a.kafka_offset = r.kafka_offset
+),
+n AS (
+  SELECT CAST(timezone('UTC', arrival_time) AS DATE) AS arrival_day, count(*) AS row_count FROM ad_log GROUP BY 1
+)
+SELECT n.arrival_day, n.row_count, n.row_count - count(*) AS redelivered_count,
+  count(*) FILTER (WHERE NOT valid) AS rejected_count,
+  count(*) FILTER (WHERE accepted) AS accepted_count,
+  count(*) FILTER (WHERE valid AND NOT accepted) AS blacklisted_count
+FROM n JOIN s ON s.arrival_day = n.arrival_day
+GROUP BY n.arrival_day, n.row_count
+"""

@@ -203,3 +203,25 @@ PAGE_CONVERSION_SQL = f"""
 SELECT h.from_page, h.to_page, h.hop_count, v.page_views, h.hop_count / v.page_views AS conversion_rate
 FROM ({FLOW_HOP_COUNTS_SQL}) h JOIN ({FLOW_PAGE_VIEWS_SQL}) v ON v.page_id = h.from_page
 """
+
+DAILY_PAGE_CONVERSION_SQL = f"""
+WITH a AS ({VALID_ACTIONS_SQL}),
+h AS (
+  SELECT * FROM (
+    SELECT CAST(action_ts AS DATE) AS day, page_id AS from_page,
+           lead(page_id) OVER (PARTITION BY session_id ORDER BY action_ts, page_id) AS to_page
+    FROM a
+  ) WHERE to_page IS NOT NULL
+),
+c AS (
+  SELECT day, from_page, to_page, count(*) AS hop_count FROM h
+  WHERE (from_page, to_page) IN ((1, 2), (2, 3), (3, 4), (4, 5), (5, 6), (6, 7))
+  GROUP BY 1, 2, 3
+),
+v AS (
+  SELECT CAST(action_ts AS DATE) AS day, page_id AS from_page, count(*) AS page_views FROM a
+  WHERE page_id IN (1, 2, 3, 4, 5, 6) GROUP BY 1, 2
+)
+SELECT c.day, c.from_page, c.to_page, c.hop_count, v.page_views, c.hop_count / v.page_views AS conversion_rate
+FROM c JOIN v ON v.day = c.day AND v.from_page = c.from_page
+"""

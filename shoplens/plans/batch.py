@@ -214,7 +214,10 @@ def load_user_actions(spark: SparkSession, base_dir: str) -> DataFrame:
     then read the typed table back."""
     raw = _t(spark, base_dir, "user_visit_action")
     out = work_dir(spark, "user_actions", fresh=True)
-    SA.load_user_actions(raw, f"{out}/typed", f"{out}/quarantine")
+    counts = SA.load_user_actions(raw, f"{out}/typed", f"{out}/quarantine")
+    spark.createDataFrame(
+        [(counts.read, counts.kept, counts.quarantined)], "rows_read bigint, rows_kept bigint, rows_quarantined bigint"
+    ).write.mode("overwrite").parquet(f"{out}/load_counts")
     typed = spark.read.parquet(f"{out}/typed")
     return typed.select(*SA.TYPED_ACTION_COLUMNS)
 

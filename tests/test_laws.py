@@ -246,3 +246,38 @@ def test_page_hops_do_not_depend_on_bucket_width(spark, folder):
     wide = rows(P.page_transition_counts(P.page_hops(actions)))
     assert rows(P.page_transition_counts(P.page_hops(actions, bucket_seconds=1))) == wide
     assert rows(P.page_transition_counts(P.page_hops(actions, bucket_seconds=60))) == wide
+
+
+def _strict_docs(spark, folder):
+    out = {}
+    for r in read_table(spark, folder, "product_info").collect():
+        try:
+            out[r.product_id] = json.loads(r.extend_info) if r.extend_info is not None else None
+        except json.JSONDecodeError:
+            out[r.product_id] = "broken" if r.extend_info and "'" not in r.extend_info else "other"
+    return out
+
+
+def test_product_documents_brute_force(spark, folder):
+    docs = _strict_docs(spark, folder)
+    parsed = {r.product_id: r for r in B.product_extend_parse(spark, folder).collect()}
+    paths = {r.product_id: r.seller_name for r in B.product_extend_path(spark, folder).collect()}
+    variants = defaultdict(list)
+    for r in B.product_variants_explode(spark, folder).collect():
+        variants[r.product_id].append((r.pos, r.sku, r.variant_name, r.stock))
+    for pid, doc in docs.items():
+        row = parsed[pid]
+        if doc is None or doc == "broken":
+            assert not row.parsed and row.brand is None and paths[pid] is None and pid not in variants
+            continue
+        if not isinstance(doc, dict):
+            continue
+        assert row.parsed
+        assert row.brand == doc.get("brand") and row.source == doc.get("source")
+        attrs = doc.get("attrs") or {}
+        assert row.color == attrs.get("color") and row.weight_g == attrs.get("weight_g")
+        assert row.tags == doc.get("tags")
+        seller = doc.get("seller") or {}
+        assert paths[pid] == seller.get("name")
+        want = [(i, v.get("sku"), v.get("name"), v.get("stock")) for i, v in enumerate(doc.get("variants") or [])]
+        assert sorted(variants.get(pid, [])) == want

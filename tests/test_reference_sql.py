@@ -66,6 +66,8 @@ CASES = [
     (B.hourly_session_quota, S.HOURLY_SESSION_QUOTA_SQL),
     (B.session_page_depth, SE.SESSION_PAGE_DEPTH_SQL),
     (B.load_user_actions, SA.TYPED_ACTIONS_SQL),
+    (B.daily_page_conversion, P.DAILY_PAGE_CONVERSION_SQL),
+    (B.ad_click_filter_summary, AD.AD_CLICK_FILTER_SUMMARY_SQL),
 ]
 
 
