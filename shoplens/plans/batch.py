@@ -20,6 +20,7 @@ from shoplens.operators import sampling as S
 from shoplens.operators import search as K
 from shoplens.operators import sessions as SE
 from shoplens.plans import reports as RP
+from shoplens.plans.offline import shared_action_set
 from shoplens.session import use_utc, work_dir
 from shoplens.sources import actions as SA
 from shoplens.sources import adlog as L
@@ -171,6 +172,12 @@ def _kept(spark, base_dir):
     return tasks, kept
 
 
+def _shared_kept(spark, base_dir):
+    """The filtered action set of all valid tasks, written once and read back,
+    so that a report's several passes over it do not redo the scan and joins."""
+    return shared_action_set(spark, base_dir, work_dir(spark, "kept_actions", fresh=True))
+
+
 def filter_actions(spark: SparkSession, base_dir: str) -> DataFrame:
     _, kept = _kept(spark, base_dir)
     return kept.select("task_id", *A.ACTION_COLUMNS)
@@ -184,28 +191,28 @@ def _written_report(spark, df: DataFrame, name: str) -> DataFrame:
 
 
 def session_stat_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    tasks, kept = _kept(spark, base_dir)
+    tasks, kept = _shared_kept(spark, base_dir)
     report = RP.session_stat_report(kept, tasks, _t(spark, base_dir, "task_params"))
     return _written_report(spark, report, "session_stat_info")
 
 
 def session_sample_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    _, kept = _kept(spark, base_dir)
+    _, kept = _shared_kept(spark, base_dir)
     return _written_report(spark, RP.session_sample_report(kept), "random_session_info")
 
 
 def category_top10_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    _, kept = _kept(spark, base_dir)
+    _, kept = _shared_kept(spark, base_dir)
     return _written_report(spark, RP.category_top10_report(kept), "category_top10")
 
 
 def category_top10_session_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    _, kept = _kept(spark, base_dir)
+    _, kept = _shared_kept(spark, base_dir)
     return _written_report(spark, RP.category_top10_session_report(kept), "top10")
 
 
 def page_conversion_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    tasks, kept = _kept(spark, base_dir)
+    tasks, kept = _shared_kept(spark, base_dir)
     return _written_report(spark, RP.page_conversion_report(kept, tasks), "page_conversion")
 
 

@@ -97,10 +97,29 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``base_dir`` with its declared schema."""
+# The fact tables, which grow with traffic; dimensions stay small and are
+# broadcast by the planner.
+FACT_TABLES = frozenset({"user_visit_action", "ad_log"})
+
+
+def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool | None = None) -> DataFrame:
+    """Read table ``name`` from ``base_dir`` with its declared schema.
+
+    With ``spread`` (the default for fact tables), a scan that yields fewer
+    partitions than the cluster has cores (an unsplittable file, or one large
+    row group) is spread over all of them before any work is done; large
+    inputs already split into many partitions and are left as they are. The
+    check is planning only.
+    """
+    if spread is None:
+        spread = name in FACT_TABLES
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(base_dir, name))
+    df = reader.parquet(table_path(base_dir, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
