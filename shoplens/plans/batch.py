@@ -6,6 +6,7 @@ blacklist threshold 100, top 10 categories and top 3 ads.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,6 @@ from shoplens.operators import sampling as S
 from shoplens.operators import search as K
 from shoplens.operators import sessions as SE
 from shoplens.plans import reports as RP
-from shoplens.plans.offline import shared_action_set
 from shoplens.session import use_utc, work_dir
 from shoplens.sources import actions as SA
 from shoplens.sources import adlog as L
@@ -173,9 +173,12 @@ def _kept(spark, base_dir):
 
 
 def _shared_kept(spark, base_dir):
-    """The filtered action set of all valid tasks, written once and read back,
-    so that a report's several passes over it do not redo the scan and joins."""
-    return shared_action_set(spark, base_dir, work_dir(spark, "kept_actions", fresh=True))
+    """The filtered action set of all valid tasks, persisted (memory, then
+    disk) so that a report's several passes over it do not redo the scan and
+    joins; a lost block is recomputed from its lineage. Released once the
+    report is written."""
+    tasks, kept = _kept(spark, base_dir)
+    return tasks, kept.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def filter_actions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -183,37 +186,39 @@ def filter_actions(spark: SparkSession, base_dir: str) -> DataFrame:
     return kept.select("task_id", *A.ACTION_COLUMNS)
 
 
-def _written_report(spark, df: DataFrame, name: str) -> DataFrame:
+def _written_report(spark, df: DataFrame, name: str, release: DataFrame | None = None) -> DataFrame:
     """Append a report to its table (a fresh one per call) and read it back."""
     path = work_dir(spark, "reports", name, fresh=True)
     sinks.append_table(df, path)
+    if release is not None:
+        release.unpersist()
     return spark.read.schema(df.schema).parquet(path)
 
 
 def session_stat_report(spark: SparkSession, base_dir: str) -> DataFrame:
     tasks, kept = _shared_kept(spark, base_dir)
     report = RP.session_stat_report(kept, tasks, _t(spark, base_dir, "task_params"))
-    return _written_report(spark, report, "session_stat_info")
+    return _written_report(spark, report, "session_stat_info", release=kept)
 
 
 def session_sample_report(spark: SparkSession, base_dir: str) -> DataFrame:
     _, kept = _shared_kept(spark, base_dir)
-    return _written_report(spark, RP.session_sample_report(kept), "random_session_info")
+    return _written_report(spark, RP.session_sample_report(kept), "random_session_info", release=kept)
 
 
 def category_top10_report(spark: SparkSession, base_dir: str) -> DataFrame:
     _, kept = _shared_kept(spark, base_dir)
-    return _written_report(spark, RP.category_top10_report(kept), "category_top10")
+    return _written_report(spark, RP.category_top10_report(kept), "category_top10", release=kept)
 
 
 def category_top10_session_report(spark: SparkSession, base_dir: str) -> DataFrame:
     _, kept = _shared_kept(spark, base_dir)
-    return _written_report(spark, RP.category_top10_session_report(kept), "top10")
+    return _written_report(spark, RP.category_top10_session_report(kept), "top10", release=kept)
 
 
 def page_conversion_report(spark: SparkSession, base_dir: str) -> DataFrame:
     tasks, kept = _shared_kept(spark, base_dir)
-    return _written_report(spark, RP.page_conversion_report(kept, tasks), "page_conversion")
+    return _written_report(spark, RP.page_conversion_report(kept, tasks), "page_conversion", release=kept)
 
 
 def load_user_actions(spark: SparkSession, base_dir: str) -> DataFrame:
