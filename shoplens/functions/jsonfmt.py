@@ -15,9 +15,8 @@ def ordered_json_object(entries: Column) -> Column:
     return F.to_json(F.map_from_entries(entries))
 
 
-def sorted_entries(items: Column, key_field: str, value_field: str) -> Column:
-    """Sort an array of structs by its first field, keep ``(key, value)``."""
-    return F.transform(
-        F.array_sort(items),
-        lambda s: F.struct(s[key_field].cast("string").alias("k"), s[value_field].alias("v")),
-    )
+def composite_key(*cols: Column | str, sep: str = ":") -> Column:
+    """Text key such as ``day:area:city:ad`` for key-value sinks that need a
+    single string key. Reports keep separate key columns; build this only
+    when writing to such a sink."""
+    return F.concat_ws(sep, *[F.col(c) if isinstance(c, str) else c for c in cols])

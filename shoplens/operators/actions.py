@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.ids import has_ids, split_ids
 from shoplens.functions.times import parse_action_time, parse_day
+from shoplens.operators.labels import count_by_label
 from shoplens.sources.tables import USER_VISIT_ACTION
 
 ACTION_COLUMNS = [f.name for f in USER_VISIT_ACTION.fields]
@@ -53,11 +54,7 @@ def classify_actions(actions: DataFrame) -> DataFrame:
 
 def action_kind_counts(actions: DataFrame) -> DataFrame:
     """``kind, action_count`` over click, order, pay, search and none."""
-    return (
-        with_kind(actions, search_kind=True)
-        .groupBy("kind")
-        .agg(F.count(F.lit(1)).alias("action_count"))
-    )
+    return count_by_label(with_kind(actions, search_kind=True), "kind", "action_count")
 
 
 def filter_actions(actions: DataFrame, users: DataFrame, tasks: DataFrame) -> DataFrame:

@@ -91,3 +91,13 @@ def test_task_validation(spark):
     assert got["b"].end_date is None and got["b"].start_age == 20 and got["b"].page_flow == [5, 6, 7]
     assert got["f"].start_age == 60 and got["f"].end_age == 20
     assert got["c"].page_flow is None and got["c"].start_date is None
+
+
+def test_labels_preview_and_keys(spark):
+    from shoplens.functions.jsonfmt import composite_key
+    from shoplens.operators.labels import count_by_label, preview
+
+    df = spark.createDataFrame([("a", 3), ("b", 1), ("a", 2)], "k string, v long")
+    assert sorted(map(tuple, count_by_label(df, "k").collect())) == [("a", 2), ("b", 1)]
+    assert [r.v for r in preview(df, 2, ["v"]).collect()] == [1, 2]
+    assert df.select(composite_key("k", "v").alias("x")).first().x == "a:3"
