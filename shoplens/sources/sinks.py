@@ -83,15 +83,33 @@ def _versioned(schema: T.StructType) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField(VERSION, T.LongType())])
 
 
+FULL_VERSIONS = T.StructType([T.StructField(VERSION, T.LongType())])
+
+
+def _full_versions_path(view: str) -> str:
+    return f"{view}.full"
+
+
+def newest_full_version(spark: SparkSession, view: str) -> int | None:
+    """The newest version of ``view`` that holds every key (a compaction)."""
+    full = read_if_exists(spark, _full_versions_path(view), FULL_VERSIONS)
+    return full.select(F.max(VERSION).alias("v")).first().v
+
+
 def read_latest(
     spark: SparkSession, view: str, keys: Sequence[str], schema: T.StructType, where: Column | None = None
 ) -> DataFrame:
     """Merge on read: per key, the row of the newest version.
 
-    ``where`` filters the versions before the merge; on a partition column
-    (``day``) it prunes whole folders, so a reader touches only those days.
+    Versions older than the newest full version are skipped (partition
+    pruning on ``batch_id``), so reads stay bounded however long the view
+    lives. ``where`` filters the versions before the merge; on a partition
+    column (``day``) it prunes whole folders.
     """
     versions = read_if_exists(spark, view, _versioned(schema))
+    since = newest_full_version(spark, view)
+    if since is not None:
+        versions = versions.where(F.col(VERSION) >= since)
     if where is not None:
         versions = versions.where(where)
     w = Window.partitionBy(*keys).orderBy(F.desc(VERSION))
@@ -111,9 +129,34 @@ def read_newest_version(spark: SparkSession, view: str, schema: T.StructType) ->
     return versions.where(F.col(VERSION) == newest).select(*schema.names)
 
 
-def keyed_upsert(df: DataFrame, view: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
-    """Publish the latest values of the changed keys in ``df`` (``HSET``-like)."""
-    write_version(df, view, batch_id, partition_by)
+def keyed_upsert(
+    df: DataFrame,
+    view: str,
+    batch_id: int,
+    partition_by: Sequence[str] = (),
+    keys: Sequence[str] | None = None,
+    schema: T.StructType | None = None,
+    compact_every: int = 0,
+) -> None:
+    """Publish the latest values of the changed keys in ``df`` (``HSET``-like).
+
+    With ``compact_every`` (and ``keys``/``schema``), every that many batches
+    the version written holds the whole merged view instead of the changed
+    keys only; it is then recorded as the newest full version, and later
+    reads start from it.
+    """
+    if not (compact_every and keys and schema is not None and batch_id % compact_every == compact_every - 1):
+        write_version(df, view, batch_id, partition_by)
+        return
+    spark = df.sparkSession
+    merged = read_latest(spark, view, keys, schema).join(df.select(*keys), list(keys), "left_anti")
+    full = merged.unionByName(df.select(*schema.names))
+    staged = f"{view}.staging/{VERSION}={batch_id}"
+    full.write.mode("overwrite").parquet(staged)
+    write_version(spark.read.schema(schema).parquet(staged), view, batch_id, partition_by)
+    spark.createDataFrame([(batch_id,)], FULL_VERSIONS).write.mode("overwrite").parquet(
+        f"{_full_versions_path(view)}/{VERSION}={batch_id}"
+    )
 
 
 def add_to_blacklist(spark: SparkSession, new_users: DataFrame, blacklist_path: str, batch_id: int) -> None:

@@ -55,7 +55,7 @@ def stored_blacklist(spark, scratch):
     return path
 
 
-def _run(spark, source, root, blacklist):
+def _run(spark, source, root, blacklist, compact_every=PL.COMPACT_EVERY):
     return PL.run_ad_pipeline(
         spark,
         f"{source}/*/*.parquet",
@@ -64,6 +64,7 @@ def _run(spark, source, root, blacklist):
         threshold=THRESHOLD,
         files_per_trigger=1,
         stages=("ingest", "judge", "totals", "counters", "last_hour"),
+        compact_every=compact_every,
     )
 
 
@@ -95,6 +96,18 @@ def test_stream_matches_hand_results(spark, scratch, stored_blacklist):
     _check_views(spark, paths, stored_blacklist)
 
 
+def test_compacted_views_give_same_results(spark, scratch, stored_blacklist):
+    from shoplens.sources import sinks
+
+    source = f"{scratch}/topic"
+    for i in range(len(BATCHES)):
+        _write_batch(spark, source, i)
+    paths = _run(spark, source, f"{scratch}/job", stored_blacklist, compact_every=1)
+    assert sinks.newest_full_version(spark, paths.view("ad_click_totals")) is not None
+    assert sinks.newest_full_version(spark, paths.view("ad_panes")) is not None
+    _check_views(spark, paths, stored_blacklist)
+
+
 def test_restart_between_batches_gives_same_views(spark, scratch, stored_blacklist):
     source = f"{scratch}/topic"
     _write_batch(spark, source, 0)
