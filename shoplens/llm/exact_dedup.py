@@ -21,10 +21,10 @@ from pyspark.sql import types as T
 from shoplens.llm import fuse_filter
 from shoplens.llm.frames import (
     add_columns,
-    fresh_name,
-    keep_best,
+    may_be_in,
     merge_best,
     read_corpus,
+    remove_rows,
     stored,
     string_bytes,
 )
@@ -51,7 +51,8 @@ def with_digests(docs: DataFrame, digest: str, length: str) -> DataFrame:
 
 def preference(length: str) -> Column:
     """Sorts the row to keep first: longest text, then smallest doc_id, null last."""
-    return F.struct((-F.col(length)).alias("a"), F.col("doc_id").isNull().alias("b"), F.col("doc_id").alias("c"))
+    order = {"a": -F.col(length), "b": F.col("doc_id").isNull(), "c": F.col("doc_id"), "d": F.col("text_hash")}
+    return F.struct(*[value.alias(name) for name, value in order.items()])
 
 
 def snapshot_filters(groups: DataFrame, buckets: int) -> DataFrame:
@@ -98,8 +99,9 @@ def equal_bytes(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """
     sides = [pairs.select(F.col("digest").alias("of"), F.col(f"{s}.c").alias("id")) for s in ("old", "new")]
     wanted = sides[0].unionByName(sides[1]).distinct()
-    texts = docs.select(F.col("doc_id").alias("text_id"), "text")
-    found = wanted.join(texts, F.col("id").eqNullSafe(F.col("text_id"))).select("of", "text")
+    listed = may_be_in(wanted, "id")
+    texts = docs.select(F.col("doc_id").alias("text_id"), "text").filter(listed("text_id"))
+    found = wanted.hint("merge").join(texts, F.col("id").eqNullSafe(F.col("text_id"))).select("of", "text")
     plain = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", "")
     checked = found.select("of", plain.alias("plain")).filter(F.sha2("plain", 256) == F.lower(F.hex("of")))
     return (
@@ -113,7 +115,7 @@ def equal_bytes(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 def copy_groups(docs: DataFrame, rows: DataFrame) -> DataFrame:
     """Groups of equal texts: digest, is_new, best, n_best, n_rows.
 
-    ``rows`` has digest, n_chars, doc_id and is_new (true for the incoming
+    ``rows`` has digest, n_chars, doc_id, text_hash and is_new (true for the incoming
     batch, false for the snapshot); ``docs`` has the texts. Each digest has a
     row for the snapshot and one for the batch, which agree if the text is in
     both.
@@ -142,21 +144,25 @@ def incoming(doc_id: str = "doc_id") -> Column:
     return F.pmod(F.xxhash64(doc_id), F.lit(2)) == 1
 
 
+def _grouped(docs: DataFrame, is_new: Column | None) -> DataFrame:
+    """Rows of ``docs`` without their texts, with the group of each that has copies."""
+    slim = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    digests = with_digests(slim, "digest", "n_chars").drop("text")
+    rows = stored(digests.withColumn("is_new", is_new if is_new is not None else incoming()))
+    groups = stored(copy_groups(slim, rows).filter("n_rows > 1"))
+    groups = groups.withColumnsRenamed({"digest": "d", "is_new": "w"})
+    return rows.join(groups, (F.col("digest") == F.col("d")) & (F.col("is_new") == F.col("w")), "left")
+
+
 def label_copies(docs: DataFrame, is_new: Column | None = None) -> DataFrame:
     """Every document with the one that stays for its text.
 
     Columns: doc_id, keep_id, group_size, kept, text_sha256. A null text
-    counts as empty. Rows that repeat the kept row's id and length are all
+    counts as empty. Rows that repeat the kept row's id and text are all
     marked kept; ``drop_copies`` keeps one of them. An empty table gives none.
     """
-    slim = docs.select("doc_id", "text")
-    digests = with_digests(slim, "digest", "n_chars").drop("text")
-    rows = stored(digests.withColumn("is_new", is_new if is_new is not None else incoming()))
-    groups = stored(copy_groups(slim, rows).filter("n_rows > 1"))
-    groups = groups.withColumnsRenamed({"digest": "d", "is_new": "w"})
-    joined = rows.join(groups, (F.col("digest") == F.col("d")) & (F.col("is_new") == F.col("w")), "left")
     alone = F.col("d").isNull()
-    return joined.select(
+    return _grouped(docs, is_new).select(
         "doc_id",
         F.when(alone, F.col("doc_id")).otherwise(F.col("best.c")).alias("keep_id"),
         F.coalesce("n_rows", F.lit(1)).cast("long").alias("group_size"),
@@ -166,15 +172,14 @@ def label_copies(docs: DataFrame, is_new: Column | None = None) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame, is_new: Column | None = None) -> DataFrame:
-    """``docs`` with one row for each text: the longest, then that of the smallest id."""
-    slim = docs.select("doc_id", "text")
-    split = is_new if is_new is not None else incoming()
-    rows = stored(with_digests(slim, "digest", "n_chars").drop("text").withColumn("is_new", split))
-    winners = stored(merge_best(copy_groups(slim, rows).filter("n_rows > 1"), "digest"))
-    digest, length = fresh_name(docs, "digest"), fresh_name(docs, "n_code_points")
-    whole = with_digests(docs, digest, length)
-    kept = keep_best(whole, digest, preference(length), winners.withColumnRenamed("digest", digest))
-    return kept.drop(digest, length)
+    """``docs`` with one row for each text: the longest, then that of the smallest id.
+
+    Of rows that repeat the same id and text, one stays.
+    """
+    rows = _grouped(docs, is_new).filter("d is not null")
+    first = F.col("best") == preference("n_chars")
+    verdicts = rows.filter(~first | (F.col("n_best") > 1)).select("doc_id", "text_hash", first.alias("keep_one"))
+    return remove_rows(docs, verdicts)
 
 
 def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,9 +7,10 @@ without building a Python string for each.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,7 @@ from pyspark.sql import types as T
 from shoplens.session import work_dir
 
 BLOCK_BYTES = 1 << 20
+BITMAP_WORDS = 1 << 17
 
 
 def read_corpus(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -97,23 +99,49 @@ def merge_best(parts: DataFrame, *group: str) -> DataFrame:
     )
 
 
-def keep_best(rows: DataFrame, group: str, rank: Column, winners: DataFrame) -> DataFrame:
-    """``rows`` without those that another row of their group outranks.
+def may_be_in(keys: DataFrame, *columns: str) -> Callable[..., Column]:
+    """A test for rows whose values may be among those of ``keys``.
 
-    ``winners`` has the columns of ``best_of`` and should hold only groups of
-    several rows: rows of other groups all stay. If several rows share the
-    best rank they repeat each other, and one of them stays.
+    The answer False is certain. The test holds one bit for each of 8 million
+    hash values, whatever the size of ``keys``: it keeps most rows with long
+    texts out of a shuffle, and an exact join must follow.
     """
-    key, best, ties = "winner_key", "winner_rank", "winner_ties"
-    winners = winners.select(F.col(group).alias(key), F.col("best").alias(best), F.col("n_best").alias(ties))
-    columns = rows.columns
-    packed = rows.select(F.struct(*columns).alias("r"), F.col(group).alias("g"), rank.alias("rank"))
-    joined = packed.join(winners, F.col("g") == F.col(key), "left")
-    kept = joined.filter(F.col(key).isNull() | (F.col("rank") == F.col(best)))
-    if winners.filter(F.col(ties) > 1).isEmpty():
-        return kept.select("r.*")
-    tied = F.coalesce(F.col(ties), F.lit(1)) > 1
-    return kept.filter(~tied).unionByName(kept.filter(tied).dropDuplicates(["g"])).select("r.*")
+    h = F.xxhash64(*columns)
+    word = F.shiftrightunsigned(h, 6).bitwiseAND(F.lit(BITMAP_WORDS - 1)).alias("word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(F.lit(63)).cast("int"))
+    found = keys.groupBy(word).agg(F.bit_or(bit).alias("bits")).toPandas()
+    bitmap = np.zeros(BITMAP_WORDS, np.int64)
+    bitmap[found["word"]] = found["bits"]
+    shared = keys.sparkSession.sparkContext.broadcast(bitmap)
+
+    @F.pandas_udf("boolean")
+    def test(hashes: pd.Series) -> pd.Series:
+        values = hashes.to_numpy().view(np.uint64)
+        words = shared.value.view(np.uint64)[(values >> np.uint64(6)) & np.uint64(BITMAP_WORDS - 1)]
+        return pd.Series((words >> (values & np.uint64(63)) & np.uint64(1)).astype(bool))
+
+    return lambda *values: test(F.xxhash64(*values))
+
+
+def remove_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """``docs`` without the documents that ``verdicts`` lists.
+
+    ``verdicts`` has doc_id, text_hash (``xxhash64`` of the text) and
+    keep_one: false removes the document, true keeps one of several rows that
+    repeat it. Documents that are certainly not listed are never shuffled.
+    """
+    verdicts = stored(verdicts.select("doc_id", "text_hash", "keep_one").distinct())
+    listed = may_be_in(verdicts, "doc_id", "text_hash")
+    packed = docs.select(
+        F.struct(*docs.columns).alias("r"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash")
+    )
+    maybe = packed.withColumn("maybe", listed("id", "hash"))
+    same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash"))
+    judged = maybe.filter("maybe").join(verdicts, same, "left")
+    kept = maybe.filter("not maybe").select("r").unionByName(judged.filter("keep_one is null").select("r"))
+    if not verdicts.filter("keep_one").isEmpty():
+        kept = kept.unionByName(judged.filter("keep_one").dropDuplicates(["id", "hash"]).select("r"))
+    return kept.select("r.*")
 
 
 def add_columns(df: DataFrame, fields: list[T.StructField], compute, source: str = "text") -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.llm.components import connected_components
-from shoplens.llm.frames import add_columns, best_of, fresh_name, keep_best, read_corpus, stored, string_bytes
+from shoplens.llm.frames import add_columns, best_of, read_corpus, remove_rows, stored, string_bytes
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -192,11 +192,15 @@ def _prints(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one document of each group of near copies: the smallest id."""
-    winners = stored(near_groups(_prints(docs, shingle_words), max_bits))
-    fp = fresh_name(docs, "fp")
-    whole = with_fingerprints(docs, fp, shingle_words)
-    return keep_best(whole, fp, document_order(F.xxhash64("text")), winners.withColumnRenamed("fp", fp)).drop(fp)
+    """``docs`` with one document of each group of near copies: the smallest id.
+
+    Of rows that repeat the same id and text, one stays.
+    """
+    rows = _prints(docs, shingle_words)
+    groups = near_groups(rows, max_bits).select(F.col("fp").alias("g"), "best", "n_best")
+    first = F.col("best") == document_order(F.col("text_hash"))
+    listed = rows.join(groups, F.col("fp") == F.col("g")).filter(~first | (F.col("n_best") > 1))
+    return remove_rows(docs, listed.select("doc_id", "text_hash", first.alias("keep_one")))
 
 
 def document_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
