@@ -139,7 +139,7 @@ def fit(labelled: DataFrame, sample: Callable[[DataFrame], DataFrame] = lambda r
         share = toxic.mean() if len(toxic) else 0.0
         return ToxicityModel(np.zeros(1 << BITS), float(np.log((share + 1e-6) / (1 - share + 1e-6))))
     sizes = rows["grams"].map(len).to_numpy()
-    weights, bias = _regress(np.concatenate(rows["grams"].to_list()), sizes, toxic, ratios)
+    weights, bias = _regress(np.concatenate(rows["grams"].to_list()).astype(np.int64), sizes, toxic, ratios)
     return ToxicityModel((weights * ratios).astype(np.float32), bias)
 
 
