@@ -21,9 +21,9 @@ from shoplens.llm.frames import read_corpus, stored, text_blocks
 from shoplens.llm.suffix_merge import least_owner
 
 LENGTH = 50
-SEED_BYTES = 20
-BUCKET_BYTES = 32 << 20
-MERGE_BYTES = 2 << 20
+SEED_BYTES = 28
+BUCKET_BYTES = 12 << 20
+MERGE_BYTES = 1 << 20
 U = np.uint64
 
 
@@ -38,7 +38,8 @@ def seed_runs(data: np.ndarray, offsets: np.ndarray, length: int, buckets: int)
         word = (word[:-k] << U(8 * k)) | word[k:]
     m = n - SEED_BYTES + 1
     h = word[:m] * U(0x9E3779B97F4A7C15) ^ (word[8 : m + 8] + U(0x632BE59BD9B4E019)) * U(0xC4CEB9FE1A85EC53)
-    h = (h ^ (h >> U(29)) ^ word[12 : m + 12]) * U(0xFF51AFD7ED558CCD)
+    h = (h ^ (h >> U(29)) ^ word[16 : m + 16]) * U(0xFF51AFD7ED558CCD)
+    h = (h ^ (h >> U(31)) ^ word[20 : m + 20]) * U(0xC4CEB9FE1A85EC53)
     h ^= h >> U(32)
     width = 1
     while 2 * width <= reach:
