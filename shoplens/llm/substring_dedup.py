@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.frames import read_corpus, stored, text_blocks
+from shoplens.llm.frames import read_corpus, remove_rows, stored, text_blocks
 from shoplens.llm.suffix_merge import least_owner
 
 LENGTH = 50
@@ -160,6 +160,21 @@ def repeats_in(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     return pd.DataFrame({"owner": owner[at], "text_hash": rows["text_hash"].to_numpy()[at], "first": first, "end": end})
 
 
+def _set_copies_apart(docs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """Documents whose whole text an earlier one has, without their texts, and the other documents.
+
+    Nothing is left of the former, and nothing that repeats in them is missing
+    in their first copy, so their strings need not be compared.
+    """
+    n_bytes = F.octet_length("text").cast("long").alias("n_bytes")
+    rows = stored(docs.select("doc_id", "owner", "text_hash", n_bytes, F.sha2("text", 256).alias("digest")))
+    firsts = rows.filter(F.col("n_bytes") >= length).groupBy("digest").agg(
+        F.min("owner").alias("first"), F.max("owner").alias("last")
+    )
+    copies = stored(rows.join(firsts.filter("first < last"), "digest").filter("owner > first"))
+    return copies, remove_rows(docs, copies.withColumn("keep_one", F.lit(False)))
+
+
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Every document's bytes without those of strings that a smaller doc_id has too.
 
@@ -173,6 +188,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         raise ValueError(f"length must be at least {SEED_BYTES}")
     owner = F.coalesce(F.col("doc_id"), F.lit((1 << 63) - 1)).alias("owner")
     slim = docs.select("doc_id", owner, F.xxhash64("text").alias("text_hash"), F.coalesce("text", F.lit("")).alias("text"))
+    rows, slim = _set_copies_apart(slim, length)
     total = slim.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     buckets = 1 + total // BUCKET_BYTES
     pieces = surroundings(slim, stored(shared_seeds(slim, length, buckets)), length, buckets)
@@ -203,7 +219,16 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     joined = slim.join(spans.hint("merge"), ["owner", "text_hash"], "left").select("doc_id", "text", "spans")
     kind = dict(docs.dtypes)["doc_id"]
-    return joined.mapInArrow(remove, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
+    left = joined.mapInArrow(remove, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
+    return left.unionByName(
+        rows.select(
+            "doc_id",
+            "n_bytes",
+            F.col("n_bytes").alias("n_removed"),
+            F.lit(1).cast("long").alias("n_spans"),
+            F.lit(b"").alias("kept"),
+        )
+    )
 
 
 def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
