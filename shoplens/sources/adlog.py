@@ -29,7 +29,7 @@ CLICK_COLUMNS = [
 # The click order that every sequential rule (the blacklist) follows.
 CLICK_ORDER = ["click_time", "kafka_partition", "kafka_offset"]
 
-_WHOLE = r"^-?[0-9]+$"
+_WHOLE = r"\A-?[0-9]+\z"
 # Epoch milliseconds Spark can hold as a timestamp (years 0001 to 9999).
 _MIN_MS = -62135596800000
 _MAX_MS = 253402300799999

@@ -149,3 +149,17 @@ def test_stream_views_equal_batch_forms(spark, small):
         assert rows(stream_df) == rows(batch_df)
     listed = {r.user_id for r in PL.read_blacklist(spark, paths, f"{small}/ad_blacklist.parquet").collect() if r.newly_listed}
     assert listed == {r.user_id for r in B.blacklist_users(spark, small).collect()}
+
+
+def test_ingest_keeps_first_deliveries_however_late(spark, odd, scratch):
+    log = spark.read.parquet(f"{odd}/ad_log.parquet").toPandas()
+    size = -(-len(log) // 4)
+    for i in range(4):
+        part = spark.createDataFrame(log.iloc[i * size : (i + 1) * size], AD_LOG)
+        part.coalesce(1).write.parquet(f"{scratch}/log/b{i}")
+    raw = spark.readStream.schema(AD_LOG).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/log/b*")
+    paths = PL.PipelinePaths(f"{scratch}/run")
+    PL.start_ingest(raw, paths, {"availableNow": True}).awaitTermination()
+    want, _ = parse_ad_log(spark.read.parquet(f"{odd}/ad_log.parquet"))
+    got = PL.read_clicks(spark, paths)
+    assert rows(got) == rows(want.select(*got.columns))
