@@ -3,8 +3,9 @@
 Every window of ``length`` bytes is known by the least hash among the shorter
 strings in it, its seed; equal windows have equal seeds. Only windows whose
 seed occurs in several documents can repeat. Their surroundings are brought
-together by seed, and the merged Burrows-Wheeler transforms of these strings
-give the runs of equal windows and the first document of each.
+together by seed. Among them, windows whose hash occurs once are set aside,
+and the merged Burrows-Wheeler transforms of the remaining strings give the
+runs of equal windows and the first document of each.
 """
 
 from __future__ import annotations
@@ -17,13 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.frames import read_corpus, remove_rows, stored, text_blocks
+from shoplens.llm.frames import read_corpus, remove_rows, stored, string_bytes, text_blocks
 from shoplens.llm.suffix_merge import least_owner
 
 LENGTH = 50
 SEED_BYTES = 28
 BUCKET_BYTES = 12 << 20
 MERGE_BYTES = 1 << 20
+CACHED_BYTES = 1 << 18  # the arrays for so many bytes of text fit a core's cache
+PIECES = 1 << 16  # strings sent on at a time
 U = np.uint64
 
 
@@ -59,6 +62,50 @@ def seed_runs(data: np.ndarray, offsets: np.ndarray, length: int, buckets: int)
     return row[first], first, end, bucket, ((seed >> U(8)) & U(0xFFFFFFFF)).astype(np.int64)
 
 
+def batch_runs(texts: pa.Array, length: int, buckets: int) -> tuple[np.ndarray, ...]:
+    """``seed_runs`` of a whole Arrow column; first and end count through its bytes."""
+    parts, before = [], 0
+    for lo, _, data, offsets in text_blocks(texts, CACHED_BYTES):
+        row, first, end, bucket, seed = seed_runs(data, offsets, length, buckets)
+        parts.append((lo + row, before + first, before + end, bucket, seed))
+        before += len(data)
+    return tuple(np.concatenate(x) for x in zip(*parts, strict=True)) if parts else seed_runs(np.zeros(0), None, length, buckets)
+
+
+def window_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A hash of each window of ``length`` bytes."""
+    h, width = data.astype(U) + U(1), 1
+
+    def joined(h: np.ndarray, step: int) -> np.ndarray:
+        h = h[:-step] * U(0x9E3779B97F4A7C15) + h[step:] * U(0xC4CEB9FE1A85EC53)
+        return h ^ (h >> U(29))
+
+    while 2 * width <= length:
+        h, width = joined(h, width), 2 * width
+    return joined(h, length - width) if width < length else h
+
+
+def shared_windows(strings: list[bytes], length: int) -> tuple[np.ndarray, ...]:
+    """Runs of windows whose hash occurs several times: string, first and end in it.
+
+    Windows outside of the runs certainly occur once.
+    """
+    sizes = np.array([len(x) for x in strings])
+    start = np.cumsum(sizes) - sizes
+    h = window_hashes(np.frombuffer(b"".join(strings), np.uint8), length)
+    string = np.repeat(np.arange(len(strings)), sizes)[: len(h)]
+    whole = np.flatnonzero(np.arange(len(h)) + length <= (start + sizes)[string])
+    order = whole[np.argsort(h[whole])]
+    same = h[order][1:] == h[order][:-1]
+    shared = np.zeros(len(h), bool)
+    shared[order[1:][same]] = shared[order[:-1][same]] = True
+    at = np.flatnonzero(shared)
+    new = np.append(True, (np.diff(at) != 1) | (np.diff(string[at]) != 0))[: len(at)]
+    first = at[new]
+    end = at[np.append(new[1:], True)[: len(at)]] + 1
+    return string[first], first - start[string[first]], end - start[string[first]]
+
+
 def shared_seeds(docs: DataFrame, length: int, buckets: int) -> DataFrame:
     """Seeds that occur in several documents, with each document that has them: owner, seeds.
 
@@ -67,17 +114,15 @@ def shared_seeds(docs: DataFrame, length: int, buckets: int) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            owners = np.asarray(batch.column(0))
-            for lo, _, data, offsets in text_blocks(batch.column(1), 4 << 20):
-                row, _, _, bucket, seed = seed_runs(data, offsets, length, buckets)
-                order = np.argsort((bucket << 32) | seed)
-                bucket, seed, owner = bucket[order], seed[order].astype(np.uint32), owners[lo + row[order]]
-                own, first = np.unique(bucket, return_index=True)
-                cuts = [*zip(first, np.append(first[1:], len(bucket)), strict=True)] if len(own) else []
-                arrays = [[x[a:b].tobytes() for a, b in cuts] for x in (seed, owner)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(own, pa.int64()), *[pa.array(x, pa.binary()) for x in arrays]], names=["bucket", "seeds", "owners"]
-                )
+            row, _, _, bucket, seed = batch_runs(batch.column(1), length, buckets)
+            order = np.argsort((bucket << 32) | seed)
+            bucket, seed, owner = bucket[order], seed[order].astype(np.uint32), np.asarray(batch.column(0))[row[order]]
+            own, first = np.unique(bucket, return_index=True)
+            cuts = [*zip(first, np.append(first[1:], len(bucket)), strict=True)] if len(own) else []
+            arrays = [[x[a:b].tobytes() for a, b in cuts] for x in (seed, owner)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(own, pa.int64()), *[pa.array(x, pa.binary()) for x in arrays]], names=["bucket", "seeds", "owners"]
+            )
 
     def find(rows: pd.DataFrame) -> pd.DataFrame:
         seed = np.frombuffer(b"".join(rows["seeds"]), np.uint32)
@@ -99,16 +144,18 @@ def surroundings(docs: DataFrame, seeds: DataFrame, length: int, buckets: int) -
     """The bytes of every run of windows with a shared seed: bucket, seed, owner, text_hash, first, piece."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in filter(len, batches):
             shared = np.unique(np.asarray(batch.column(3).flatten()))
             owners, hashes = np.asarray(batch.column(0)), np.asarray(batch.column(1))
-            for lo, _, data, offsets in text_blocks(batch.column(2), 4 << 20):
-                row, first, end, bucket, seed = seed_runs(data, offsets, length, buckets)
-                hot = np.isin((bucket << 32) | seed, shared)
-                row, first, end, bucket, seed = (x[hot] for x in (row, first, end, bucket, seed))
-                whole = data.tobytes()
+            data, offsets = string_bytes(batch.column(2))
+            runs = batch_runs(batch.column(2), length, buckets)
+            key = (runs[3] << 32) | runs[4]
+            hot = np.flatnonzero(shared[np.minimum(np.searchsorted(shared, key), len(shared) - 1)] == key)
+            whole = memoryview(data)
+            for at in np.split(hot, range(PIECES, len(hot), PIECES)):
+                row, first, end, bucket, seed = (x[at] for x in runs)
                 pieces = [whole[a:b] for a, b in zip(first.tolist(), (end + length - 1).tolist(), strict=True)]
-                numbers = [bucket, seed, owners[lo + row], hashes[lo + row], first - offsets[row]]
+                numbers = [bucket, seed, owners[row], hashes[row], first - offsets[row]]
                 yield pa.RecordBatch.from_arrays(
                     [*[pa.array(x, pa.int64()) for x in numbers], pa.array(pieces, pa.binary())],
                     names=["bucket", "seed", "owner", "text_hash", "first", "piece"],
@@ -138,9 +185,14 @@ def repeats_in(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     group = np.cumsum(np.append(True, seed[several][1:] != seed[several][:-1])) if len(several) else several
     opened = size[np.searchsorted(group, group)] // MERGE_BYTES if len(several) else several
     for part in np.split(several, np.flatnonzero(np.diff(opened)) + 1) if len(several) else []:
-        found = least_owner([bytes(pieces[i]) for i in part], least[part], length)
-        at[part] = used + np.cumsum([0, *map(len, found)])[:-1]
-        table.append(np.concatenate(found))
+        at[part] = used + np.cumsum(windows[part]) - windows[part]
+        table.append(np.repeat(least[part], windows[part]))
+        strings = [bytes(pieces[i]) for i in part]
+        string, begin, stop = shared_windows(strings, length)
+        if len(string):
+            cut = [strings[i][a : b + length - 1] for i, a, b in zip(string, begin, stop, strict=True)]
+            for i, a, found in zip(part[string], begin, least_owner(cut, least[part[string]], length), strict=True):
+                table[-1][at[i] - used + a : at[i] - used + a + len(found)] = found
         used += len(table[-1])
     table, single = np.concatenate(table), np.zeros(len(pieces), bool)
     single[order[alone]] = True

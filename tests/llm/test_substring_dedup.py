@@ -23,6 +23,17 @@ def test_least_owner_equals_brute_force(monkeypatch):
             assert [x.tolist() for x in suffix_merge.least_owner(strings, owners, length)] == want
 
 
+def test_shared_windows_are_those_that_occur_twice():
+    rng = random.Random(4)
+    for _ in range(200):
+        strings = [bytes(rng.choices(b"ab", k=rng.randint(6, 25))) for _ in range(rng.randint(1, 6))]
+        length = rng.randint(3, 6)
+        every = [(i, a) for i, s in enumerate(strings) for a in range(len(s) - length + 1)]
+        count = Counter(strings[i][a : a + length] for i, a in every)
+        got = [(i, a) for i, first, end in zip(*substring_dedup.shared_windows(strings, length)) for a in range(first, end)]
+        assert got == [(i, a) for i, a in every if count[strings[i][a : a + length]] > 1]
+
+
 def _brute(rows, length):
     seen = {}
     order = lambda r: float("inf") if r[0] is None else r[0]
