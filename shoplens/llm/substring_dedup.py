@@ -26,7 +26,7 @@ SEED_BYTES = 28
 BUCKET_BYTES = 12 << 20
 MERGE_BYTES = 1 << 20
 CACHED_BYTES = 1 << 18  # the arrays for so many bytes of text fit a core's cache
-PIECES = 1 << 16  # strings sent on at a time
+SENT_BYTES = 4 << 20
 U = np.uint64
 
 
@@ -62,14 +62,18 @@ def seed_runs(data: np.ndarray, offsets: np.ndarray, length: int, buckets: int)
     return row[first], first, end, bucket, ((seed >> U(8)) & U(0xFFFFFFFF)).astype(np.int64)
 
 
-def batch_runs(texts: pa.Array, length: int, buckets: int) -> tuple[np.ndarray, ...]:
-    """``seed_runs`` of a whole Arrow column; first and end count through its bytes."""
-    parts, before = [], 0
+def column_runs(texts: pa.Array, length: int, buckets: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """``seed_runs`` of an Arrow column, some megabytes of text at a time; first and end count through its bytes."""
+    parts, before, sent = [], 0, 0
     for lo, _, data, offsets in text_blocks(texts, CACHED_BYTES):
         row, first, end, bucket, seed = seed_runs(data, offsets, length, buckets)
         parts.append((lo + row, before + first, before + end, bucket, seed))
         before += len(data)
-    return tuple(np.concatenate(x) for x in zip(*parts, strict=True)) if parts else seed_runs(np.zeros(0), None, length, buckets)
+        if before - sent >= SENT_BYTES:
+            yield tuple(np.concatenate(x) for x in zip(*parts, strict=True))
+            parts, sent = [], before
+    if parts:
+        yield tuple(np.concatenate(x) for x in zip(*parts, strict=True))
 
 
 def window_hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -114,15 +118,16 @@ def shared_seeds(docs: DataFrame, length: int, buckets: int) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, _, _, bucket, seed = batch_runs(batch.column(1), length, buckets)
-            order = np.argsort((bucket << 32) | seed)
-            bucket, seed, owner = bucket[order], seed[order].astype(np.uint32), np.asarray(batch.column(0))[row[order]]
-            own, first = np.unique(bucket, return_index=True)
-            cuts = [*zip(first, np.append(first[1:], len(bucket)), strict=True)] if len(own) else []
-            arrays = [[x[a:b].tobytes() for a, b in cuts] for x in (seed, owner)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(own, pa.int64()), *[pa.array(x, pa.binary()) for x in arrays]], names=["bucket", "seeds", "owners"]
-            )
+            owners = np.asarray(batch.column(0))
+            for row, _, _, bucket, seed in column_runs(batch.column(1), length, buckets):
+                order = np.argsort((bucket << 32) | seed)
+                bucket, seed, owner = bucket[order], seed[order].astype(np.uint32), owners[row[order]]
+                own, first = np.unique(bucket, return_index=True)
+                cuts = [*zip(first, np.append(first[1:], len(bucket)), strict=True)] if len(own) else []
+                arrays = [[x[a:b].tobytes() for a, b in cuts] for x in (seed, owner)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(own, pa.int64()), *[pa.array(x, pa.binary()) for x in arrays]], names=["bucket", "seeds", "owners"]
+                )
 
     def find(rows: pd.DataFrame) -> pd.DataFrame:
         seed = np.frombuffer(b"".join(rows["seeds"]), np.uint32)
@@ -148,12 +153,11 @@ def surroundings(docs: DataFrame, seeds: DataFrame, length: int, buckets: int) -
             shared = np.unique(np.asarray(batch.column(3).flatten()))
             owners, hashes = np.asarray(batch.column(0)), np.asarray(batch.column(1))
             data, offsets = string_bytes(batch.column(2))
-            runs = batch_runs(batch.column(2), length, buckets)
-            key = (runs[3] << 32) | runs[4]
-            hot = np.flatnonzero(shared[np.minimum(np.searchsorted(shared, key), len(shared) - 1)] == key)
             whole = memoryview(data)
-            for at in np.split(hot, range(PIECES, len(hot), PIECES)):
-                row, first, end, bucket, seed = (x[at] for x in runs)
+            for runs in column_runs(batch.column(2), length, buckets):
+                key = (runs[3] << 32) | runs[4]
+                hot = shared[np.minimum(np.searchsorted(shared, key), len(shared) - 1)] == key
+                row, first, end, bucket, seed = (x[hot] for x in runs)
                 pieces = [whole[a:b] for a, b in zip(first.tolist(), (end + length - 1).tolist(), strict=True)]
                 numbers = [bucket, seed, owners[row], hashes[row], first - offsets[row]]
                 yield pa.RecordBatch.from_arrays(
@@ -191,8 +195,12 @@ def repeats_in(rows: pd.DataFrame, length: int) -> pd.DataFrame:
         string, begin, stop = shared_windows(strings, length)
         if len(string):
             cut = [strings[i][a : b + length - 1] for i, a, b in zip(string, begin, stop, strict=True)]
-            for i, a, found in zip(part[string], begin, least_owner(cut, least[part[string]], length), strict=True):
-                table[-1][at[i] - used + a : at[i] - used + a + len(found)] = found
+            same, distinct = pd.factorize(np.array(cut, object))
+            earliest = np.full(len(distinct), np.iinfo(np.int64).max)
+            np.minimum.at(earliest, same, least[part[string]])
+            found = least_owner(list(distinct), earliest, length)
+            for k, a, b in zip(same, at[part[string]] - used + begin, at[part[string]] - used + stop, strict=True):
+                table[-1][a:b] = found[k]
         used += len(table[-1])
     table, single = np.concatenate(table), np.zeros(len(pieces), bool)
     single[order[alone]] = True
