@@ -20,3 +20,11 @@ def composite_key(*cols: Column | str, sep: str = ":") -> Column:
     single string key. Reports keep separate key columns; build this only
     when writing to such a sink."""
     return F.concat_ws(sep, *[F.col(c) if isinstance(c, str) else c for c in cols])
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether ``text`` is one JSON object with nothing but white space around
+    it. Spark's own parsers stop at the closing brace, whatever follows."""
+    braced = text.rlike(r"(?s)\A\s*\{.*\}\s*\z")
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(braced & alone, F.lit(False))

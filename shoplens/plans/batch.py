@@ -85,10 +85,12 @@ def drop_blacklisted(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def blacklist_users(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Users newly listed by the feedback rule; they are added to a copy of
-    the blacklist table."""
+    """Users newly listed by the feedback rule; those that a copy of the
+    stored blacklist table lacks are added to it."""
     _, listings = _judged(spark, base_dir)
-    sinks.add_to_blacklist(spark, listings, work_dir(spark, "ad_blacklist", fresh=True), 0)
+    table = work_dir(spark, "ad_blacklist", fresh=True)
+    sinks.write_version(_t(spark, base_dir, "ad_blacklist"), table, 0)
+    sinks.add_to_blacklist(spark, listings, table, 1)
     return listings
 
 
@@ -196,9 +198,9 @@ def _written_report(spark, df: DataFrame, name: str, release: DataFrame | None =
 
 
 def session_stat_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    tasks, kept = _shared_kept(spark, base_dir)
+    tasks, kept = _kept(spark, base_dir)
     report = RP.session_stat_report(kept, tasks, _t(spark, base_dir, "task_params"))
-    return _written_report(spark, report, "session_stat_info", release=kept)
+    return _written_report(spark, report, "session_stat_info")
 
 
 def session_sample_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -207,8 +209,8 @@ def session_sample_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def category_top10_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    _, kept = _shared_kept(spark, base_dir)
-    return _written_report(spark, RP.category_top10_report(kept), "category_top10", release=kept)
+    _, kept = _kept(spark, base_dir)
+    return _written_report(spark, RP.category_top10_report(kept), "category_top10")
 
 
 def category_top10_session_report(spark: SparkSession, base_dir: str) -> DataFrame:

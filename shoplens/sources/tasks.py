@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplens.functions.jsonfmt import is_json_object
 from shoplens.functions.times import parse_day
 
 # Every field is read as text: JSON numbers and strings both arrive as their
@@ -58,7 +59,7 @@ def validate_tasks(tasks: DataFrame) -> DataFrame:
     is_object = (
         F.col("p").isNotNull()
         & F.col("p._corrupt").isNull()
-        & F.ltrim(F.col("task_param")).startswith("{")
+        & is_json_object(F.col("task_param"))
     )
     start_date, start_date_ok = _date_bound(F.col("p.startDate"))
     end_date, end_date_ok = _date_bound(F.col("p.endDate"))

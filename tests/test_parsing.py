@@ -101,3 +101,13 @@ def test_labels_preview_and_keys(spark):
     assert sorted(map(tuple, count_by_label(df, "k").collect())) == [("a", 2), ("b", 1)]
     assert [r.v for r in preview(df, 2, ["v"]).collect()] == [1, 2]
     assert df.select(composite_key("k", "v").alias("x")).first().x == "a:3"
+
+
+def test_json_object_stands_alone(spark):
+    from shoplens.functions.jsonfmt import is_json_object
+
+    # Made-up documents, some deliberately broken.
+    good = ['{"a": 1}', " {'a': {'b': []}}\n", "{}"]
+    bad = ['{"a": 1} junk', '{"a": 1}, {"b": 2}', '{"a": ', "[1]", "", None]
+    df = spark.createDataFrame([(t,) for t in good + bad], "t string")
+    assert [r[0] for r in df.select(is_json_object(F.col("t"))).collect()] == [True] * 3 + [False] * 6

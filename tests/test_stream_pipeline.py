@@ -163,3 +163,33 @@ def test_ingest_keeps_first_deliveries_however_late(spark, odd, scratch):
     want, _ = parse_ad_log(spark.read.parquet(f"{odd}/ad_log.parquet"))
     got = PL.read_clicks(spark, paths)
     assert rows(got) == rows(want.select(*got.columns))
+
+
+def test_late_cutoff_leaves_late_clicks_out(spark, scratch, stored_blacklist):
+    ten = dt.datetime(2018, 11, 26, 10)
+    # Made-up records: the second click arrives three hours late, on its own day.
+    log = [
+        (0, 0, "ad_click_log", ten + dt.timedelta(seconds=1), "1543226400000 north c1 1 1"),
+        (1, 0, "ad_click_log", ten + dt.timedelta(hours=3), "1543226400000 north c1 2 1"),
+        (2, 0, "ad_click_log", ten + dt.timedelta(hours=3), "1543237200000 north c1 3 1"),
+    ]
+    for files in (1, 3):
+        source = f"{scratch}/topic{files}"
+        for i in range(files):
+            spark.createDataFrame(log[i::files], AD_LOG).coalesce(1).write.parquet(f"{source}/b{i}")
+        paths = PL.run_ad_pipeline(
+            spark, f"{source}/*/*.parquet", f"{scratch}/job{files}", stored_blacklist,
+            stages=("ingest", "judge", "late_cutoff"), files_per_trigger=1,
+        )
+        view = PL.read_view(spark, paths, "ad_click_totals_cutoff")
+        assert rows(view.select("city", "ad_id", "click_count")) == [("c1", 1, 2)]
+
+
+def test_blacklist_table_takes_a_user_once(spark, scratch):
+    from shoplens.sources import sinks
+
+    listed = spark.createDataFrame([(7, dt.datetime(2018, 11, 26)), (8, None)], "user_id long, listed_at timestamp")
+    sinks.write_version(spark.createDataFrame([(8, None, "stored", None)], AD_BLACKLIST), f"{scratch}/listed", 0)
+    for batch_id in (1, 2):
+        sinks.add_to_blacklist(spark, listed, f"{scratch}/listed", batch_id)
+    assert rows(sinks.read_if_exists(spark, f"{scratch}/listed", AD_BLACKLIST).select("user_id")) == [(7,), (8,)]
