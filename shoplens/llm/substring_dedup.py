@@ -27,6 +27,7 @@ BUCKET_BYTES = 12 << 20
 MERGE_BYTES = 1 << 20
 CACHED_BYTES = 1 << 18  # the arrays for so many bytes of text fit a core's cache
 SENT_BYTES = 4 << 20
+SENT_PIECES = 1 << 16
 U = np.uint64
 
 
@@ -157,13 +158,15 @@ def surroundings(docs: DataFrame, seeds: DataFrame, length: int, buckets: int) -
             for runs in column_runs(batch.column(2), length, buckets):
                 key = (runs[3] << 32) | runs[4]
                 hot = shared[np.minimum(np.searchsorted(shared, key), len(shared) - 1)] == key
-                row, first, end, bucket, seed = (x[hot] for x in runs)
-                pieces = [whole[a:b] for a, b in zip(first.tolist(), (end + length - 1).tolist(), strict=True)]
-                numbers = [bucket, seed, owners[row], hashes[row], first - offsets[row]]
-                yield pa.RecordBatch.from_arrays(
-                    [*[pa.array(x, pa.int64()) for x in numbers], pa.array(pieces, pa.binary())],
-                    names=["bucket", "seed", "owner", "text_hash", "first", "piece"],
-                )
+                hot = np.flatnonzero(hot)
+                for at in (hot[i : i + SENT_PIECES] for i in range(0, len(hot), SENT_PIECES)):
+                    row, first, end, bucket, seed = (x[at] for x in runs)
+                    pieces = [whole[a:b] for a, b in zip(first.tolist(), (end + length - 1).tolist(), strict=True)]
+                    numbers = [bucket, seed, owners[row], hashes[row], first - offsets[row]]
+                    yield pa.RecordBatch.from_arrays(
+                        [*[pa.array(x, pa.int64()) for x in numbers], pa.array(pieces, pa.binary())],
+                        names=["bucket", "seed", "owner", "text_hash", "first", "piece"],
+                    )
 
     joined = docs.join(seeds.hint("merge"), "owner").select("owner", "text_hash", "text", "seeds")
     return joined.mapInArrow(cut, "bucket long, seed long, owner long, text_hash long, first long, piece binary")
