@@ -99,6 +99,17 @@ def merge_best(parts: DataFrame, *group: str) -> DataFrame:
     )
 
 
+def _word(h: Column) -> Column:
+    return F.shiftrightunsigned(h, 6).bitwiseAND(F.lit(BITMAP_WORDS - 1))
+
+
+def bitmap_of(keys: DataFrame, *columns: str) -> DataFrame:
+    """One bit for each of 8 million hash values of ``keys``, in words of 64: word, bits."""
+    h = F.xxhash64(*columns)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(F.lit(63)).cast("int"))
+    return keys.groupBy(_word(h).alias("word")).agg(F.bit_or(bit).alias("bits"))
+
+
 def may_be_in(keys: DataFrame, *columns: str) -> Callable[..., Column]:
     """A test for rows whose values may be among those of ``keys``.
 
@@ -106,10 +117,7 @@ def may_be_in(keys: DataFrame, *columns: str) -> Callable[..., Column]:
     hash values, whatever the size of ``keys``: it keeps most rows with long
     texts out of a shuffle, and an exact join must follow.
     """
-    h = F.xxhash64(*columns)
-    word = F.shiftrightunsigned(h, 6).bitwiseAND(F.lit(BITMAP_WORDS - 1)).alias("word")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(F.lit(63)).cast("int"))
-    found = keys.groupBy(word).agg(F.bit_or(bit).alias("bits")).toPandas()
+    found = bitmap_of(keys, *columns).toPandas()
     bitmap = np.zeros(BITMAP_WORDS, np.int64)
     bitmap[found["word"]] = found["bits"]
     shared = keys.sparkSession.sparkContext.broadcast(bitmap)
@@ -128,14 +136,18 @@ def remove_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
     ``verdicts`` has doc_id, text_hash (``xxhash64`` of the text) and
     keep_one: false removes the document, true keeps one of several rows that
-    repeat it. Documents that are certainly not listed are never shuffled.
+    repeat it. Documents that are certainly not listed are never shuffled: a
+    bitmap of at most ``BITMAP_WORDS`` rows is broadcast to tell them.
     """
     verdicts = stored(verdicts.select("doc_id", "text_hash", "keep_one").distinct())
-    listed = may_be_in(verdicts, "doc_id", "text_hash")
+    bitmap = stored(bitmap_of(verdicts, "doc_id", "text_hash"))
     packed = docs.select(
         F.struct(*docs.columns).alias("r"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash")
     )
-    maybe = packed.withColumn("maybe", listed("id", "hash"))
+    h = F.xxhash64("id", "hash")
+    bit = F.call_function("shiftrightunsigned", F.col("bits"), h.bitwiseAND(F.lit(63)).cast("int"))
+    found = packed.join(F.broadcast(bitmap), _word(h) == F.col("word"), "left")
+    maybe = found.withColumn("maybe", F.coalesce(bit.bitwiseAND(F.lit(1)) == 1, F.lit(False)))
     same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash"))
     judged = maybe.filter("maybe").join(verdicts, same, "left")
     kept = maybe.filter("not maybe").select("r").unionByName(judged.filter("keep_one is null").select("r"))
