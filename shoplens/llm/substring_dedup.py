@@ -246,9 +246,13 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     occur within one document of smaller id; a null id is larger than all
     others. Strings are judged on the input, not on what is left. Null texts
     are empty.
+
+    Sets the session's ``spark.sql.execution.arrow.maxBytesPerBatch``, so that
+    texts reach Python some megabytes at a time however long they are.
     """
     if length < SEED_BYTES:
         raise ValueError(f"length must be at least {SEED_BYTES}")
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(SENT_BYTES))
     owner = F.coalesce(F.col("doc_id"), F.lit((1 << 63) - 1)).alias("owner")
     slim = docs.select("doc_id", owner, F.xxhash64("text").alias("text_hash"), F.coalesce("text", F.lit("")).alias("text"))
     rows, slim = _set_copies_apart(slim, length)
