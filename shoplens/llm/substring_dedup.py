@@ -154,7 +154,7 @@ def surroundings(docs: DataFrame, seeds: DataFrame, length: int, buckets: int) -
             shared = np.unique(np.asarray(batch.column(3).flatten()))
             owners, hashes = np.asarray(batch.column(0)), np.asarray(batch.column(1))
             data, offsets = string_bytes(batch.column(2))
-            whole = memoryview(data)
+            whole = data.tobytes()  # Arrow never frees the memory views it is given
             for runs in column_runs(batch.column(2), length, buckets):
                 key = (runs[3] << 32) | runs[4]
                 hot = shared[np.minimum(np.searchsorted(shared, key), len(shared) - 1)] == key
