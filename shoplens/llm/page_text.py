@@ -32,7 +32,9 @@ TOKENS = re.compile(
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|(?:[^<]|<(?![a-zA-Z!?/]))+|<",
     re.S | re.I,
 )
-NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
+NAMED = re.compile(r"\b(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
+# What an element has or lacks, as in "has-sidebar", does not say what it is.
+STATE = re.compile(r"(?<![^\s#_-])(?:has|with|without|no)[_-]\S*", re.I)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub "
@@ -40,11 +42,14 @@ INLINE = frozenset(
 )
 OUTSIDE = frozenset("nav header footer aside form button select dialog menu head iframe textarea".split())
 OUTSIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|header|menu|nav\w*|notice|"
+    r"(?:^|[\s#_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|header|menu|nav\w*|notice|"
     r"popup|promo\w*|related|replies|share|sidebar|signup|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])",
     re.I,
 )
-ARTICLE = re.compile(r"^(?:article|main)\b|[\s_-](?:article|main|content|post|entry)(?:$|[\s_-])", re.I)
+ARTICLE = re.compile(r"^(?:article|main)\b|[\s#_-](?:article|main|content|post|entry)(?:$|[\s_-])", re.I)
+MAIN = re.compile(r"^main\b|#(?:main|content|main[_-]?content)(?:$|\s)", re.I)
+CONTAINER = re.compile(r"^article\b|#(?:article|post|entry)[\d_-]*(?:$|\s)", re.I)
+IN_HEAD = frozenset("base link meta".split())
 
 
 @dataclass
@@ -61,6 +66,14 @@ class Block:
         return " ".join(html.unescape("".join(self.parts)).split())
 
 
+def _tag(name: str, attributes: str) -> str:
+    """A tag's name with its classes and, marked by #, its id and role; html and body describe the page, not a part."""
+    if name in ("html", "body"):
+        return name
+    named = " ".join("#" * (key.lower() != "class") + value.strip("\"' ") for key, value in NAMED.findall(attributes))
+    return " ".join([name, *STATE.sub("", named).split()])
+
+
 def read_page(source: str) -> tuple[list[tuple[str, ...]], list[tuple[int, Block]]]:
     """Block tags of a page, each with the tags around it, and its texts with the number of tags before each."""
     tags: list[tuple[str, ...]] = []
@@ -71,6 +84,9 @@ def read_page(source: str) -> tuple[list[tuple[str, ...]], list[tuple[int, Block
         name = token[3]
         if name is None:
             if token[1] is None and not token[0].startswith(("<!", "<?", "</")):
+                if path and path[-1].split(" ", 1)[0] == "head" and not token[0].isspace():
+                    path.pop()
+                    block.path = tuple(path)
                 block.parts.append(token[0])
                 block.linked += len(token[0]) * (links > 0)
             continue
@@ -86,9 +102,10 @@ def read_page(source: str) -> tuple[list[tuple[str, ...]], list[tuple[int, Block
                 del path[open_[-1] :]
             tags.append((*path, f"/{name}"))
         else:
-            if name == "p" and path and path[-1] == "p":
+            last = path[-1].split(" ", 1)[0] if path else ""
+            if name == "p" and path and path[-1] == "p" or last == "head" and name not in IN_HEAD:
                 path.pop()
-            tag = " ".join([name, *(x.strip("\"'") for x in NAMED.findall(token[4]))])
+            tag = _tag(name, token[4])
             tags.append((*path, tag))
             if name not in VOID and not token[4].endswith("/"):
                 path.append(tag)
@@ -124,7 +141,20 @@ def template_of(pages: Iterable[list[tuple[str, ...]]]) -> set[tuple[str, ...]]:
 
 
 def _outside(path: tuple[str, ...]) -> bool:
-    return any(tag.split(" ", 1)[0] in OUTSIDE or OUTSIDE_NAMES.search(tag.partition(" ")[2]) for tag in path)
+    """Whether a tag around a text sets it apart from the article.
+
+    Tags around the page's main part hold the whole layout and do not count.
+    Of the names of the article's own container only whole ones do, as parts
+    such as those of "tag-cookies" tell its topic or style.
+    """
+    main = next((i for i, tag in enumerate(path) if MAIN.search(tag)), None)
+    below = path if main is None else path[main + 1 :]
+    own = next((i for i, tag in enumerate(below) if CONTAINER.search(tag)), None)
+    for i, tag in enumerate(below):
+        name, *names = tag.split()
+        if name in OUTSIDE or any(map(OUTSIDE_NAMES.fullmatch if i == own else OUTSIDE_NAMES.search, names)):
+            return True
+    return False
 
 
 def extract_group(sources: list[str]) -> list[str]:

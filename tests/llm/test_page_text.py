@@ -41,3 +41,23 @@ def test_template_needs_one_order():
     pages = [[("a",), ("b",), ("c",)], [("a",), ("c",), ("b",)], [("a",), ("b",), ("c",)]]
     assert page_text.template_of(pages) == set()
     assert page_text.template_of(pages[::2] * 2) == {("a",), ("b",), ("c",)}
+
+
+def test_layout_names_around_the_article_do_not_hide_it():
+    article = "<h1>Title</h1><p>Some text.</p>"
+    aside = '<div class="sidebar"><p>Other</p></div>'
+    for page in (
+        f'<html class="no-share"><head></head><body class="home has-sidebar menu"><article>{article}</article>{aside}</body></html>',
+        f'<body><div id="content" class="with-sidebar">{article}{aside}</div></body>',
+        f'<body><div class="sidebar-right"><main class="header-fixed">{article}{aside}</main></div></body>',
+        f'<body><article id="post-7" class="post tag-cookies">{article}</article>{aside}</body>',
+        f"<html><head><meta charset=utf-8><title>t</title><body><article>{article}</article>{aside}</body></html>",
+        f"<head><title>t</title>{article}{aside}",
+    ):
+        assert page_text.extract_group([page]) == ["Title\nSome text."], page
+
+
+def test_comments_below_the_main_part_stay_out():
+    page = '<main><article><p>Text</p></article><div id="comments"><article class="comment"><p>Reply</p></article></div></main>'
+    assert page_text.extract_group([page]) == ["Text"]
+    assert page_text.extract_group(['<p>Text</p><div class="sidebar-content"><p>Other</p></div>']) == ["Text"]
