@@ -6,7 +6,8 @@ on every page of the group form an equivalence class; the classes whose
 members keep one order on all pages nest into the group's template, and what
 lies between template tags are its slots. A slot is judged once for the whole
 group: by the tags it lies in, by how much of it is links, and by whether its
-text differs between pages. The slots of the article are extracted.
+text differs between pages. The slots of the article are extracted, without
+the texts that most pages of the site repeat.
 """
 
 from __future__ import annotations
@@ -49,6 +50,7 @@ OUTSIDE_NAMES = re.compile(
 ARTICLE = re.compile(r"^(?:article|main)\b|[\s#_-](?:article|main|content|post|entry)(?:$|[\s_-])", re.I)
 MAIN = re.compile(r"^main\b|#(?:main|content|main[_-]?content)(?:$|\s)", re.I)
 CONTAINER = re.compile(r"^article\b|#(?:article|post|entry)[\d_-]*(?:$|\s)", re.I)
+HEADING = re.compile(r"h[1-6]\b")
 IN_HEAD = frozenset("base link meta".split())
 
 
@@ -157,8 +159,23 @@ def _outside(path: tuple[str, ...]) -> bool:
     return False
 
 
-def extract_group(sources: list[str]) -> list[str]:
-    """Main text of each page of a group that shares a template."""
+def repeated_texts(pages: list[list[str]]) -> set[str]:
+    """Texts that most pages of a site have, and at least three; copies of a page count once."""
+    distinct = set(map(tuple, pages))
+    counts = Counter(text for page in distinct for text in set(page))
+    return {text for text, n in counts.items() if n > 2 and 2 * n > len(distinct)}
+
+
+def _without_repeated(texts: list[str], repeated: set[str]) -> list[str]:
+    """A page's own texts; all of them if most are repeated, as the page is then a near copy of others."""
+    own = [text for text in texts if text not in repeated]
+    if 2 * len(own) < len(texts) and 2 * sum(map(len, own)) < sum(map(len, texts)):
+        return texts
+    return own
+
+
+def extract_group(sources: list[str], sites: list[str] | None = None) -> list[str]:
+    """Main text of each page of a group that shares a template; the pages are of one site unless ``sites`` names theirs."""
     pages = [read_page(source) for source in sources]
     template = template_of(tags for tags, _ in pages)
     slots: dict[tuple, list[tuple[int, Block]]] = defaultdict(list)
@@ -170,49 +187,67 @@ def extract_group(sources: list[str]) -> list[str]:
             at = before
             block.slot = (last, block.path)
             slots[block.slot].append((i, block))
-    with_article = {i for i, (_, blocks) in enumerate(pages) for _, b in blocks if any(map(ARTICLE.search, b.path)) and not _outside(b.path)}
+    inside = {path for path in {path for _, path in slots} if not _outside(path)}
+    article = {path for path in inside if any(map(ARTICLE.search, path))}
+    with_article = {i for (_, path), found in slots.items() if path in article for i, _ in found}
     kept = set()
     for slot, found in slots.items():
-        if _outside(slot[1]):
-            continue
-        if any(map(ARTICLE.search, slot[1])):
-            kept.add(slot)
+        path = slot[1]
+        if path not in inside:
             continue
         size = sum(len(b.text) for _, b in found)
         linked = sum(b.linked for _, b in found)
         on, texts = {i for i, _ in found}, {b.text for _, b in found}
-        fixed = len(on) > 2 and len(texts) <= len(found) / len(on)
-        if not fixed and 2 * linked <= size:
+        fixed = path not in article and len(on) > 2 and len(texts) <= len(found) / len(on)
+        # An article's headline often links to the article itself.
+        headline = path in article and HEADING.match(path[-1])
+        if not fixed and (headline or 2 * linked <= size):
             kept.add(slot)
-    return [
-        "\n".join(b.text for _, b in blocks if b.slot in kept and (i not in with_article or any(map(ARTICLE.search, b.path))))
+    chosen = [
+        [b.text for _, b in blocks if b.slot in kept and (i not in with_article or b.path in article)]
         for i, (_, blocks) in enumerate(pages)
     ]
+    by_site = defaultdict(list)
+    for site, texts in zip(sites or [""] * len(pages), chosen, strict=True):
+        by_site[site].append(texts)
+    repeated = {site: repeated_texts(found) for site, found in by_site.items()}
+    return [
+        "\n".join(_without_repeated(texts, repeated[site]))
+        for site, texts in zip(sites or [""] * len(pages), chosen, strict=True)
+    ]
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """Main text of every page: page_id, url, text, n_chars.
 
-    A host's pages are dealt to groups of about ``GROUP_PAGES`` by a hash of
-    the page, however many there are; hosts with few pages share groups. Null
-    and empty pages give an empty text.
+    The pages of a host with more than ``GROUP_PAGES`` are dealt to groups of
+    about that size by a hash of the page. Other hosts share groups, each host
+    whole in one, where those with few pages also share a template. Only the
+    names of the large hosts go to every task, so pages move once. Null and
+    empty pages give an empty text.
     """
     slim = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     slim = slim.withColumn("host", split_url(F.col("url"))[0])
     sizes = slim.groupBy("host").agg(F.count("*").alias("n"))
-    pooled = F.when(F.col("n") < POOLED_BELOW, "").otherwise(F.col("host"))
-    sizes = sizes.withColumn("pool", pooled)
-    totals = sizes.groupBy("pool").agg(F.ceil(F.sum("n") / GROUP_PAGES).alias("groups"))
-    placed = slim.join(sizes.join(totals, "pool").select("host", "pool", "groups"), "host")
-    group = F.pmod(F.xxhash64("page_id", "url", "html"), F.col("groups")).alias("group")
+    large = sizes.filter(F.col("n") > GROUP_PAGES).select("host", F.ceil(F.col("n") / GROUP_PAGES).alias("groups"))
+    others = sizes.filter(F.col("n") <= GROUP_PAGES).agg(F.ceil(F.sum("n") / GROUP_PAGES).alias("shared"))
+    placed = slim.join(F.broadcast(large), "host", "left").crossJoin(F.broadcast(others))
+    alone = F.col("groups").isNotNull()
+    pool = F.when(alone, F.col("host")).otherwise("").alias("pool")
+    of_page = F.pmod(F.xxhash64("page_id", "url", "html"), F.col("groups"))
+    group = F.when(alone, of_page).otherwise(F.pmod(F.xxhash64("host"), F.col("shared"))).alias("group")
 
     def extract(rows: pd.DataFrame) -> pd.DataFrame:
-        texts = extract_group(rows["html"].tolist())
-        return rows[["page_id", "url"]].assign(text=texts, n_chars=[len(t) for t in texts])
+        host = rows["host"]
+        few = host.map(host.value_counts()) < POOLED_BELOW
+        texts = pd.Series("", rows.index, dtype=object)
+        for _, part in rows.groupby(host.mask(few, "")):
+            texts[part.index] = extract_group(part["html"].tolist(), part["host"].tolist())
+        return rows[["page_id", "url"]].assign(text=texts, n_chars=texts.map(len))
 
     types = dict(pages.dtypes)
     schema = f"page_id {types['page_id']}, url string, text string, n_chars long"
-    return placed.select("page_id", "url", "html", "pool", group).groupBy("pool", "group").applyInPandas(extract, schema)
+    return placed.select("page_id", "url", "html", "host", pool, group).groupBy("pool", "group").applyInPandas(extract, schema)
 
 
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:

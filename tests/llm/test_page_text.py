@@ -61,3 +61,26 @@ def test_comments_below_the_main_part_stay_out():
     page = '<main><article><p>Text</p></article><div id="comments"><article class="comment"><p>Reply</p></article></div></main>'
     assert page_text.extract_group([page]) == ["Text"]
     assert page_text.extract_group(['<p>Text</p><div class="sidebar-content"><p>Other</p></div>']) == ["Text"]
+
+
+def test_texts_repeated_in_every_article_of_a_site_stay_out():
+    notice, links = "<p>Read us every day.</p>", '<ul><li><a href="/{i}">More {i}</a></li></ul>'
+    page = '<article><h1><a href="/{i}">Title {i}</a></h1><p>Story {i}.</p>' + notice + "<p>End of {i}.</p>" + links + "</article>"
+    sources = [page.format(i=i) for i in range(6)]
+    want = [f"Title {i}\nStory {i}.\nEnd of {i}." for i in range(6)]
+    assert page_text.extract_group(sources) == want
+    other = ["<article><p>Read us every day.</p><p>A quote.</p></article>"]
+    assert page_text.extract_group(sources + other, ["a"] * 6 + ["b"]) == [*want, "Read us every day.\nA quote."]
+
+
+def test_copies_of_an_article_keep_their_text():
+    page = "<article><h1>Title</h1><p>First part.</p><p>Second part {i}.</p><p>Third part.</p></article>"
+    for sources in ([page.format(i=0)] * 5, [page.format(i=i) for i in range(5)]):
+        assert all(text.startswith("Title\nFirst part.") for text in page_text.extract_group(sources))
+
+
+def test_small_sites_are_judged_whole(spark):
+    page = "<article><p>Story {i}.</p><p>Read us every day.</p><p>End of {i}.</p></article>"
+    rows = [(i, f"http://s{i % 40}.example/{i}", page.format(i=i)) for i in range(200)]
+    got = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"Story {i}.\nEnd of {i}." for i in range(200)}
