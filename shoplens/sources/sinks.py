@@ -90,24 +90,34 @@ def _full_versions_path(view: str) -> str:
     return f"{view}.full"
 
 
-def newest_full_version(spark: SparkSession, view: str) -> int | None:
-    """The newest version of ``view`` that holds every key (a compaction)."""
+def newest_full_version(spark: SparkSession, view: str, before: int | None = None) -> int | None:
+    """The newest version of ``view``, of those before ``before`` if given, that holds every key (a compaction)."""
     full = read_if_exists(spark, _full_versions_path(view), FULL_VERSIONS)
+    if before is not None:
+        full = full.where(F.col(VERSION) < before)
     return full.select(F.max(VERSION).alias("v")).first().v
 
 
 def read_latest(
-    spark: SparkSession, view: str, keys: Sequence[str], schema: T.StructType, where: Column | None = None
+    spark: SparkSession,
+    view: str,
+    keys: Sequence[str],
+    schema: T.StructType,
+    where: Column | None = None,
+    before: int | None = None,
 ) -> DataFrame:
     """Merge on read: per key, the row of the newest version.
 
     Versions older than the newest full version are skipped (partition
     pruning on ``batch_id``), so reads stay bounded however long the view
     lives. ``where`` filters the versions before the merge; on a partition
-    column (``day``) it prunes whole folders.
+    column (``day``) it prunes whole folders. With ``before``, the view as it
+    was before that version, which a replayed batch needs to add to it.
     """
     versions = read_if_exists(spark, view, _versioned(schema))
-    since = newest_full_version(spark, view)
+    since = newest_full_version(spark, view, before)
+    if before is not None:
+        versions = versions.where(F.col(VERSION) < before)
     if since is not None:
         versions = versions.where(F.col(VERSION) >= since)
     if where is not None:
@@ -149,7 +159,7 @@ def keyed_upsert(
         write_version(df, view, batch_id, partition_by)
         return
     spark = df.sparkSession
-    merged = read_latest(spark, view, keys, schema).join(df.select(*keys), list(keys), "left_anti")
+    merged = read_latest(spark, view, keys, schema, before=batch_id).join(df.select(*keys), list(keys), "left_anti")
     full = merged.unionByName(df.select(*schema.names))
     staged = f"{view}.staging/{VERSION}={batch_id}"
     full.write.mode("overwrite").parquet(staged)

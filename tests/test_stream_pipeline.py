@@ -185,6 +185,18 @@ def test_late_cutoff_leaves_late_clicks_out(spark, scratch, stored_blacklist):
         assert rows(view.select("city", "ad_id", "click_count")) == [("c1", 1, 2)]
 
 
+def test_late_cutoff_counts_punctual_clicks_read_after_later_days(spark, scratch):
+    # Made-up clicks of one ad: one of the first day is read after those of a week later.
+    first, later = dt.datetime(2018, 11, 26, 10), dt.datetime(2018, 12, 3, 10)
+    paths = PL.PipelinePaths(f"{scratch}/job")
+    for i, when in enumerate([first, later, later, first, first]):
+        click = (0, i, when, when.date(), "north", "c1", i, 1, when)
+        spark.createDataFrame([click], PL.STORED_CLICK_SCHEMA).write.parquet(f"{paths.table('judged')}/batch_id={i}")
+        PL.start_late_cutoff(spark, paths, {"availableNow": True}, compact_every=2).awaitTermination()
+    view = PL.read_view(spark, paths, "ad_click_totals_cutoff")
+    assert rows(view.select("day", "click_count")) == [(first.date(), 3), (later.date(), 2)]
+
+
 def test_blacklist_table_takes_a_user_once(spark, scratch):
     from shoplens.sources import sinks
 
