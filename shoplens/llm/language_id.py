@@ -22,7 +22,8 @@ from pyspark.sql import types as T
 from shoplens.llm.frames import add_columns, read_corpus, stored, text_blocks
 
 DEPTH = 3
-MAX_CONTEXTS = 30_000
+# Every context that occurs; a number keeps only so many.
+MAX_CONTEXTS: int | None = None
 UNKNOWN = "und"
 
 
@@ -89,16 +90,18 @@ def count_grams(texts: DataFrame, names: list[str]) -> DataFrame:
     return found.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def learn(docs: DataFrame, max_contexts: int = MAX_CONTEXTS) -> LanguageModel:
+def learn(docs: DataFrame, max_contexts: int | None = MAX_CONTEXTS) -> LanguageModel:
     """A model of all texts of ``docs`` (text, lang) whose lang is given.
 
-    Counts cover every text; the ``max_contexts`` most frequent three-byte
-    contexts get rows of their own, which bounds the model. Bytes after other
-    contexts are coded by their last two or fewer bytes.
+    Counts cover every text, and every three-byte context gets a row of its
+    own, so that rare languages keep theirs. With ``max_contexts`` only the most
+    frequent ones do; bytes after others are coded by their last two or fewer.
     """
     known = docs.select("text", "lang").filter("text is not null and lang is not null")
     names = sorted(r[0] for r in known.select("lang").distinct().collect())
     grams = stored(count_grams(known, names))
+    if max_contexts is None:
+        return build_model(grams.withColumn("own", F.lit(True)).toPandas(), names)
     context = F.shiftright("gram", 8)
     top = grams.groupBy(context.alias("context")).agg(F.sum("n").alias("total")).orderBy(F.desc("total"), "context")
     top = top.limit(max_contexts).select("context", F.lit(True).alias("own"))

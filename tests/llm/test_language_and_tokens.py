@@ -37,6 +37,15 @@ def test_held_out_languages(spark):
         assert got[998] == got[999] == ("und", 0.0)
 
 
+def test_every_context_is_kept(spark):
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMN"
+    text = "".join(random.Random(3).choices(letters, k=100_000))
+    model = language_id.learn(spark.createDataFrame([(text, "aa")], "text string, lang string"))
+    before = "\n\n\n" + text[:-1]
+    contexts = {before[i + 3 - n : i + 3] for n in range(4) for i in range(len(text))}
+    assert len(contexts) > 30_000 and len(model.bits) == len(contexts)
+
+
 def test_code_lengths_do_not_depend_on_other_rows(spark):
     model = language_id.learn(frame(spark, list(_texts(60))))
     texts = ["kalo miß", None, "", "x", "что это\n", "ka" * 3000]
