@@ -218,8 +218,8 @@ def hard_negatives(
     positives = stored(_search(rows, asked.withColumn("windows", whole), books, sizes, True, count))
 
     score = F.col("score")
-    low = F.ceil(score * least_percent / F.lit(100).cast("decimal(3,0)")).cast("long")
-    high = F.floor(score * most_percent / F.lit(100).cast("decimal(3,0)")).cast("long")
+    percent = score.cast("decimal(20,0)") / F.lit(100)
+    low, high = F.ceil(percent * least_percent).cast("long"), F.floor(percent * most_percent).cast("long")
     spans = positives.select("query_id", F.struct(F.col("found_id").alias("target"), low.alias("low"), high.alias("high")).alias("w"))
     spans = spans.groupBy("query_id").agg(F.collect_list("w").alias("windows"))
     negatives = _search(rows, asked.join(spans, "query_id"), books, sizes, False, count)
