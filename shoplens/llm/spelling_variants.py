@@ -3,10 +3,12 @@
 Two words one edit apart share nearly all their bigrams, at nearly the same
 places. Of each word the three rarest bigrams form its prefix, and two of them
 that don't overlap, rarest together, are its pivots. One edit can spoil one
-pivot only, so of two such words one has a pivot in the other's prefix, at the
-same place or one beside it. Joining pivots to prefixes by gram, place and word
-length thus finds every pair; the edit distance is checked inside the join, so
-that only true pairs leave it.
+pivot only, so of two such words the one whose prefix ends in the rarer gram has
+a pivot in the other's prefix. The edit lies behind this pivot or before it, so
+the pivot stands at the same place counted from the start or from the end, and
+all letters on that side agree. Pivots are joined to prefixes by gram, place,
+side and word length; the edit distance is checked inside the join, so that only
+true pairs leave it.
 """
 
 from __future__ import annotations
@@ -59,8 +61,9 @@ def pivots(costs: list[int]) -> tuple[int, ...]:
 
 
 def gram_signatures(words: DataFrame) -> DataFrame:
-    """``word, gram, place, pivot`` for the prefix grams of every word.
+    """``word, place, pivot, last`` for the prefix grams of every word.
 
+    ``last`` is the rank of the prefix's most common gram.
     Grams are ranked by the number of words that hold them, once for each
     place. The ranks go to every task: Latin letters form some thousand
     bigrams at most, whatever the number of words.
@@ -80,10 +83,10 @@ def gram_signatures(words: DataFrame) -> DataFrame:
                 last = sorted(held)[PREFIX - 1]
                 costs = [frequency[word[i : i + 2]] if r <= last else None for i, r in enumerate(held)]
                 chosen = pivots(costs)
-                out += [(word, held[i], i, i in chosen) for i, cost in enumerate(costs) if cost is not None]
-            yield pd.DataFrame(out, columns=["word", "gram", "place", "pivot"])
+                out += [(word, i, i in chosen, last) for i, cost in enumerate(costs) if cost is not None]
+            yield pd.DataFrame(out, columns=["word", "place", "pivot", "last"])
 
-    return words.select("word").mapInPandas(sign, "word string, gram int, place int, pivot boolean")
+    return words.select("word").mapInPandas(sign, "word string, place int, pivot boolean, last int")
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -91,16 +94,15 @@ def near_words(words: DataFrame) -> DataFrame:
 
     ``words`` has distinct words of at least ``LEAST_LENGTH`` characters.
     """
-    signed = stored(gram_signatures(words).withColumn("size", F.length("word")))
-    # A gram that stays moves by one place at most, and only with the word's length.
-    shifts = F.array(*[F.struct(F.lit(s).alias("longer"), F.lit(m).alias("moved")) for s, m in
-                       ((0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1))])
-    probes = signed.filter("pivot").select("word", "gram", "place", "size", F.explode(shifts).alias("s")).select(
-        "word", "gram", (F.col("place") + F.col("s.moved")).alias("place"), (F.col("size") + F.col("s.longer")).alias("size")
-    )
-    held = signed.select(F.col("word").alias("near"), "gram", "place", "size")
-    one_edit = F.levenshtein("word", "near", 1) == 1
-    same = [probes[c] == held[c] for c in ("gram", "place", "size")]
+    start = F.xxhash64(F.lit("start"), F.substring("word", F.lit(1), F.col("place") + 2))
+    end = F.xxhash64(F.lit("end"), F.substring("word", F.col("place") + 1, F.length("word")))
+    signed = gram_signatures(words).select("word", "pivot", "last", F.explode(F.array(start, end)).alias("side"))
+    signed = stored(signed.withColumn("size", F.length("word")))
+    sizes = F.explode(F.sequence(F.col("size") - 1, F.col("size") + 1)).alias("size")
+    probes = signed.filter("pivot").select("word", "side", F.col("last").alias("rarer"), sizes)
+    held = signed.select(F.col("word").alias("near"), "side", "size", "last")
+    one_edit = (F.col("rarer") <= F.col("last")) & (F.levenshtein("word", "near", 1) == 1)
+    same = [probes[c] == held[c] for c in ("side", "size")]
     pairs = probes.join(held, [*same, one_edit]).select("word", "near")
     return pairs.unionByName(pairs.select(F.col("near").alias("word"), F.col("word").alias("near"))).distinct()
 
