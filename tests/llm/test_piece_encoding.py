@@ -27,31 +27,40 @@ def library(model_file):
     return sentencepiece.SentencePieceProcessor(model_file=model_file)
 
 
-def test_ids_and_texts_equal_the_library(model_file, library):
+def test_ids_and_texts_equal_the_library(model_file, library, monkeypatch):
     model = pe.read_model(model_file)
     encoder, rng, pieces = pe.PieceEncoder(model), random.Random(1), sorted(model.scores)
+    texts = [None, ""]
     for _ in range(6000):
         odd = "".join(rng.choices("abc ▁\n\t日éſ<>x\0\U0001f600", k=rng.randint(0, 25)))
         joined = "".join(rng.choices(pieces, k=rng.randint(1, 8)))
         runs = "".join(rng.choices("aaet  -==_", k=rng.randint(1, 60)))
         for text in (odd, joined, runs):
-            assert list(encoder.encode(text)) == (library.encode(text) if text else [])
+            texts.append(text)
         ids = [rng.randrange(rng.choice([262, 32_000])) for _ in range(rng.randint(0, 8))]
         assert pe.decode(model, ids) == library.decode(ids)
+    expected = [library.encode(t) if t else [] for t in texts]
+    assert [list(i) for i in encoder.encode(texts)] == expected
+    monkeypatch.setattr(pe, "REMEMBERED", 50)
+    monkeypatch.setattr(pe, "SEEN_WORDS", 3)
+    monkeypatch.setattr(pe, "LONG_WORD", 12)
+    parts = [texts[i : i + 700] for i in range(0, len(texts), 700)]
+    assert [list(i) for part in parts for i in encoder.encode(part)] == expected
 
 
-def test_forgetting_and_backing_up_change_nothing(model_file, monkeypatch):
-    monkeypatch.setattr(pe, "REMEMBERED", 3)
-    small = pe.PieceModel({"ab": -1.0, "bc": -0.5, "abc": -2.0, "a": -9.0, "b": -9.0, "c": -9.0}, {}, [], [], frozenset(), frozenset(), 0)
-    encoder, rng = pe.PieceEncoder(small), random.Random(5)
-    for _ in range(3000):
-        text = "".join(rng.choices("abcx", k=rng.randint(0, 12)))
-        assert encoder.split(text) == encoder.merged(text)
+def test_backing_up():
+    scores = {"ab": -1.0, "bc": -0.5, "abc": -2.0, "ca": -3.0, "a": -9.0, "b": -9.0, "c": -9.0}
+    model = pe.PieceModel(scores, {p: i for i, p in enumerate(scores)}, [9] * 256, [], frozenset(), frozenset(), 0)
+    encoder, rng = pe.PieceEncoder(model), random.Random(5)
+    words = ["".join(rng.choices("abcx", weights=[9, 9, 9, 1], k=rng.randint(0, 12))) for _ in range(3000)]
+    merged = [encoder.merged(w) for w in words]
+    assert [encoder.split(w) for w in words] == merged
+    assert [list(i) for i in encoder.encode_words(words)] == [[model.ids.get(p, 9) for p in m] for m in merged]
 
 
 def test_a_word_of_a_million_characters(model_file, library):
     text = "".join(random.Random(3).choices("aeinst", k=1_000_000))
-    assert list(pe.PieceEncoder(pe.read_model(model_file)).encode(text)) == library.encode(text)
+    assert list(pe.PieceEncoder(pe.read_model(model_file)).encode([text])[0]) == library.encode(text)
 
 
 def test_odd_documents(spark, model_file, library):
