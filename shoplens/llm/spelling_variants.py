@@ -61,9 +61,10 @@ def pivots(costs: list[int]) -> tuple[int, ...]:
 
 
 def gram_signatures(words: DataFrame) -> DataFrame:
-    """``word, place, pivot, last`` for the prefix grams of every word.
+    """``word, place, pivot, last, letters`` for the prefix grams of every word.
 
-    ``last`` is the rank of the prefix's most common gram.
+    ``last`` is the rank of the prefix's most common gram, and ``letters`` has a
+    bit for each letter of the word.
     Grams are ranked by the number of words that hold them, once for each
     place. The ranks go to every task: Latin letters form some thousand
     bigrams at most, whatever the number of words.
@@ -83,10 +84,11 @@ def gram_signatures(words: DataFrame) -> DataFrame:
                 last = sorted(held)[PREFIX - 1]
                 costs = [frequency[word[i : i + 2]] if r <= last else None for i, r in enumerate(held)]
                 chosen = pivots(costs)
-                out += [(word, i, i in chosen, last) for i, cost in enumerate(costs) if cost is not None]
-            yield pd.DataFrame(out, columns=["word", "place", "pivot", "last"])
+                letters = sum(1 << bit for bit in {ord(c) % 63 for c in word})
+                out += [(word, i, i in chosen, last, letters) for i, cost in enumerate(costs) if cost is not None]
+            yield pd.DataFrame(out, columns=["word", "place", "pivot", "last", "letters"])
 
-    return words.select("word").mapInPandas(sign, "word string, place int, pivot boolean, last int")
+    return words.select("word").mapInPandas(sign, "word string, place int, pivot boolean, last int, letters long")
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -96,12 +98,14 @@ def near_words(words: DataFrame) -> DataFrame:
     """
     start = F.xxhash64(F.lit("start"), F.substring("word", F.lit(1), F.col("place") + 2))
     end = F.xxhash64(F.lit("end"), F.substring("word", F.col("place") + 1, F.length("word")))
-    signed = gram_signatures(words).select("word", "pivot", "last", F.explode(F.array(start, end)).alias("side"))
+    signed = gram_signatures(words).select("word", "pivot", "last", "letters", F.explode(F.array(start, end)).alias("side"))
     signed = stored(signed.withColumn("size", F.length("word")))
     sizes = F.explode(F.sequence(F.col("size") - 1, F.col("size") + 1)).alias("size")
-    probes = signed.filter("pivot").select("word", "side", F.col("last").alias("rarer"), sizes)
-    held = signed.select(F.col("word").alias("near"), "side", "size", "last")
-    one_edit = (F.col("rarer") <= F.col("last")) & (F.levenshtein("word", "near", 1) == 1)
+    probes = signed.filter("pivot").select("word", "side", F.col("last").alias("rarer"), F.col("letters").alias("own"), sizes)
+    held = signed.select(F.col("word").alias("near"), "side", "size", "last", "letters")
+    # One edit adds or takes two letters at most, which is much faster to tell than the distance.
+    likely = (F.col("rarer") <= F.col("last")) & (F.bit_count(F.col("own").bitwiseXOR(F.col("letters"))) <= 2)
+    one_edit = likely & (F.levenshtein("word", "near", 1) == 1)
     same = [probes[c] == held[c] for c in ("side", "size")]
     pairs = probes.join(held, [*same, one_edit]).select("word", "near")
     return pairs.unionByName(pairs.select(F.col("near").alias("word"), F.col("word").alias("near"))).distinct()
