@@ -20,12 +20,8 @@ def normalise_keyword_text(text: str | None) -> str | None:
     """NFKC, lower case, trim, collapse inner white space; repeated until stable."""
     if text is None:
         return None
-    out = text
-    for _ in range(4):
-        nxt = " ".join(unicodedata.normalize("NFKC", out).lower().split())
-        if nxt == out:
-            break
-        out = nxt
+    while (out := " ".join(unicodedata.normalize("NFKC", text).lower().split())) != text:
+        text = out
     return out
 
 

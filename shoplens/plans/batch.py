@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import actions as A
 from shoplens.operators import ads as AD
+from shoplens.operators import attribution as AT
+from shoplens.operators import baskets as B
 from shoplens.operators import categories as C
+from shoplens.operators import journeys as JO
 from shoplens.operators import jsondocs as J
 from shoplens.operators import pageflow as P
 from shoplens.operators import quality as Q
@@ -365,6 +368,29 @@ def search_keyword_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return K.search_keyword_counts(_actions(spark, base_dir))
 
 
+def search_click_through(spark: SparkSession, base_dir: str) -> DataFrame:
+    return K.search_click_through(_actions(spark, base_dir))
+
+
+# ---- what leads to sales, and who comes back ------------------------------
+
+
+def ad_payment_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    return AT.ad_payment_attribution(_accepted(spark, base_dir), _classified(spark, base_dir))
+
+
+def category_purchase_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    return JO.category_purchase_funnel(_classified(spark, base_dir))
+
+
+def products_ordered_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    return B.products_ordered_together(_actions(spark, base_dir))
+
+
+def user_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return JO.user_retention(_actions(spark, base_dir))
+
+
 # ---- regions and dimensions -------------------------------------------
 
 

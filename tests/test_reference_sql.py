@@ -8,7 +8,10 @@ import pytest
 
 from shoplens.operators import actions as A
 from shoplens.operators import ads as AD
+from shoplens.operators import attribution as AT
+from shoplens.operators import baskets as BA
 from shoplens.operators import categories as C
+from shoplens.operators import journeys as JO
 from shoplens.operators import pageflow as P
 from shoplens.operators import quality as Q
 from shoplens.operators import regions as R
@@ -68,6 +71,10 @@ CASES = [
     (B.load_user_actions, SA.TYPED_ACTIONS_SQL),
     (B.daily_page_conversion, P.DAILY_PAGE_CONVERSION_SQL),
     (B.ad_click_filter_summary, AD.AD_CLICK_FILTER_SUMMARY_SQL),
+    (B.ad_payment_attribution, AT.AD_PAYMENT_ATTRIBUTION_SQL),
+    (B.category_purchase_funnel, JO.CATEGORY_PURCHASE_FUNNEL_SQL),
+    (B.products_ordered_together, BA.PRODUCTS_ORDERED_TOGETHER_SQL),
+    (B.user_retention, JO.USER_RETENTION_SQL),
 ]
 
 
