@@ -19,6 +19,7 @@ from shoplens.operators import journeys as JO
 from shoplens.operators import jsondocs as J
 from shoplens.operators import pageflow as P
 from shoplens.operators import quality as Q
+from shoplens.operators import recommendations as RC
 from shoplens.operators import regions as R
 from shoplens.operators import sampling as S
 from shoplens.operators import search as K
@@ -387,6 +388,10 @@ def products_ordered_together(spark: SparkSession, base_dir: str) -> DataFrame:
     return B.products_ordered_together(_actions(spark, base_dir))
 
 
+def product_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RC.product_recommendations(_actions(spark, base_dir), _t(spark, base_dir, "product_info"))
+
+
 def user_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     return JO.user_retention(_actions(spark, base_dir))
 
