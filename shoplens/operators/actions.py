@@ -62,24 +62,38 @@ def filter_actions(actions: DataFrame, users: DataFrame, tasks: DataFrame) -> Da
     its exclusive age range; ``task_id`` is prepended.
 
     ``actions`` are valid actions, ``tasks`` the output of ``valid_tasks``.
-    The user join is an inner equi-join, so actions of unknown users go and a
-    user listed twice doubles its actions. Matching actions to tasks is a
-    range condition; the planner broadcasts the task list when its measured
-    size is under the broadcast threshold (a run holds a handful of tasks),
-    which makes it a map-side filter with no shuffle of the action log.
+    The tasks of each day of the log are listed first, so the log meets them by
+    equal day and every action moves on once, however many tasks want it. The
+    user join is an inner equi-join, so actions of unknown users go and a user
+    listed twice doubles its actions. A task without date bounds also keeps
+    actions whose ``date`` doesn't parse.
     """
     day = parse_day("date")
-    with_age = actions.join(users.select("user_id", "age"), "user_id", "inner").withColumn("_day", day)
-    t = tasks.select("task_id", "start_date", "end_date", "start_age", "end_age")
-    cond = (
-        (t.start_date.isNull() | (with_age["_day"] > t.start_date))
-        & (t.end_date.isNull() | (with_age["_day"] < t.end_date))
-        & (t.start_age.isNull() | (with_age["age"] > t.start_age))
-        & (t.end_age.isNull() | (with_age["age"] < t.end_age))
+    span = actions.select(F.struct(F.min(day).alias("first"), F.max(day).alias("last"))).scalar()
+    first = F.greatest(F.date_add("start_date", 1), F.col("span.first"))
+    last = F.least(F.date_sub("end_date", 1), F.col("span.last"))
+    unbounded = F.col("start_date").isNull() & F.col("end_date").isNull()
+    no_days = F.array().cast("array<date>")
+    days = F.concat(
+        F.when(first <= last, F.sequence(first, last)).otherwise(no_days),
+        F.when(unbounded, F.array(F.lit(None).cast("date"))).otherwise(no_days),
     )
-    kept = with_age.join(t, cond, "inner")
+    wanted = tasks.withColumn("span", span).select(
+        F.explode(days).alias("_day"), F.struct("task_id", "start_age", "end_age").alias("_task")
+    )
+    wanted = wanted.groupBy("_day").agg(F.collect_list("_task").alias("_tasks"))
+
+    dated = actions.withColumn("_date", day)
+    matched = dated.join(wanted, dated["_date"].eqNullSafe(wanted["_day"]), "inner")
+    matched = matched.join(users.select("user_id", "age"), "user_id", "inner")
+
+    def takes(task):
+        age = F.col("age")
+        return (task["start_age"].isNull() | (age > task["start_age"])) & (task["end_age"].isNull() | (age < task["end_age"]))
+
+    kept = matched.withColumn("_task", F.explode(F.filter("_tasks", takes)))
     extra = [c for c in actions.columns if c not in ACTION_COLUMNS]
-    return kept.select("task_id", *ACTION_COLUMNS, *extra)
+    return kept.select("_task.task_id", *ACTION_COLUMNS, *extra)
 
 
 # Reference SQL (DuckDB) stating what the action reports return.

@@ -151,14 +151,14 @@ def task_page_conversion(kept: DataFrame, tasks: DataFrame) -> DataFrame:
     The pair list is at most one row per flow step and task, so it is
     broadcast; hops and views are pre-aggregated per task before joining.
     """
-    pairs = F.broadcast(task_flow_pairs(tasks))
+    pairs = task_flow_pairs(tasks)
     hops = page_hops(kept, keys=["task_id"])
     counts = (
         hops.join(pairs, ["task_id", "from_page", "to_page"], "left_semi")
         .groupBy("task_id", "from_page", "to_page")
         .agg(F.count(F.lit(1)).alias("hop_count"))
     )
-    from_pages = F.broadcast(pairs.select("task_id", F.col("from_page").alias("page_id")).distinct())
+    from_pages = pairs.select("task_id", F.col("from_page").alias("page_id")).distinct()
     views = (
         kept.join(from_pages, ["task_id", "page_id"], "left_semi")
         .groupBy("task_id", F.col("page_id").alias("from_page"))

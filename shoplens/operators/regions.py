@@ -64,7 +64,7 @@ def area_top_products(
     w = Window.partitionBy("area").orderBy(F.desc("click_count"), F.asc("product_id"))
     top = per_product.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     remarks = city_remark(
-        per_city.join(F.broadcast(top.select("area", "product_id")), ["area", "product_id"], "left_semi"),
+        per_city.join(top.select("area", "product_id"), ["area", "product_id"], "left_semi"),
         ["area", "product_id"],
     ).drop("click_count")
     names = products.select("product_id", "product_name")

@@ -178,13 +178,13 @@ def _kept(spark, base_dir):
     return tasks, kept
 
 
-def _shared_kept(spark, base_dir):
-    """The filtered action set of all valid tasks, persisted (memory, then
-    disk) so that a report's several passes over it do not redo the scan and
-    joins; a lost block is recomputed from its lineage. Released once the
-    report is written."""
+def _shared_kept(spark, base_dir, *columns):
+    """The filtered action set of all valid tasks, with the columns that a
+    report needs, persisted (memory, then disk) so that its several passes do
+    not redo the scan and joins; a lost block is recomputed from its lineage.
+    Released once the report is written."""
     tasks, kept = _kept(spark, base_dir)
-    return tasks, kept.persist(StorageLevel.MEMORY_AND_DISK)
+    return tasks, kept.select("task_id", "session_id", *columns).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def filter_actions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -208,7 +208,8 @@ def session_stat_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def session_sample_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    _, kept = _shared_kept(spark, base_dir)
+    lists = ["search_keyword", "click_product_id", "order_product_ids", "pay_product_ids"]
+    _, kept = _shared_kept(spark, base_dir, "action_ts", *lists)
     return _written_report(spark, RP.session_sample_report(kept), "random_session_info", release=kept)
 
 
@@ -218,12 +219,12 @@ def category_top10_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def category_top10_session_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    _, kept = _shared_kept(spark, base_dir)
+    _, kept = _shared_kept(spark, base_dir, "click_category_id", "order_category_ids", "pay_category_ids")
     return _written_report(spark, RP.category_top10_session_report(kept), "top10", release=kept)
 
 
 def page_conversion_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    tasks, kept = _shared_kept(spark, base_dir)
+    tasks, kept = _shared_kept(spark, base_dir, "action_ts", "page_id")
     return _written_report(spark, RP.page_conversion_report(kept, tasks), "page_conversion", release=kept)
 
 

@@ -4,9 +4,16 @@ depend on how the data is partitioned."""
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+from collections import Counter, defaultdict
+
 import pytest
 
+from shoplens.operators.actions import ACTION_COLUMNS, valid_actions
 from shoplens.plans import batch as B
+from shoplens.sources.tables import read_table
+from shoplens.sources.tasks import valid_tasks
 
 from tests.helpers import rows
 
@@ -71,3 +78,35 @@ def test_results_do_not_depend_on_partitioning(spark, odd, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == seven
+
+
+def test_task_filter_compares_no_action_with_every_task(spark, small):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = _plan(B.filter_actions(spark, small))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+def test_task_filter_equals_a_walk(spark, odd):
+    log = valid_actions(read_table(spark, odd, "user_visit_action")).select(*ACTION_COLUMNS).collect()
+    ages = defaultdict(list)
+    for u in read_table(spark, odd, "user_info").collect():
+        ages[u.user_id].append(u.age)
+    tasks = valid_tasks(read_table(spark, odd, "task_params")).collect()
+    expected = Counter()
+    for r in log:
+        try:
+            day = dt.date.fromisoformat(r.date) if re.fullmatch(r"\d{4}-\d\d-\d\d", r.date or "") else None
+        except ValueError:
+            day = None
+        for t in tasks:
+            dates = [(t.start_date, 1), (t.end_date, -1)]
+            if all(bound is None or day is not None and (day - bound).days * way > 0 for bound, way in dates):
+                for age in ages[r.user_id]:
+                    bounds = [(t.start_age, 1), (t.end_age, -1)]
+                    if all(b is None or age is not None and (age - b) * way > 0 for b, way in bounds):
+                        expected[(t.task_id, *r)] += 1
+    assert Counter(map(tuple, B.filter_actions(spark, odd).collect())) == expected
