@@ -17,6 +17,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +29,11 @@ from shoplens.llm.url_filter import split_url
 GROUP_PAGES = 64
 POOLED_BELOW = 8
 
+# A quote opens a value only behind an equals sign; what is left open at the end runs to the end.
+ATTRIBUTES = r"(?:=\s*\"[^\"]*(?:\"|\Z)|=\s*'[^']*(?:'|\Z)|[^>])*+"
 TOKENS = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|(?:[^<]|<(?![a-zA-Z!?/]))+|<",
+    rf"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|title)(?![^\s/>]){ATTRIBUTES}(?:>|\Z).*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-zA-Z][^\s/>]*)({ATTRIBUTES})(?:>|\Z)|<[!?/][^>]*(?:>|\Z)|(?:[^<]|<(?![a-zA-Z!?/]))++|<",
     re.S | re.I,
 )
 NAMED = re.compile(r"\b(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
@@ -52,18 +55,67 @@ MAIN = re.compile(r"^main\b|#(?:main|content|main[_-]?content)(?:$|\s)", re.I)
 CONTAINER = re.compile(r"^article\b|#(?:article|post|entry)[\d_-]*(?:$|\s)", re.I)
 HEADING = re.compile(r"h[1-6]\b")
 IN_HEAD = frozenset("base link meta".split())
+CELLS, ROWS = {"td", "th", "p"}, {"tr", "td", "th", "p"}
+SECTIONS = {"thead", "tbody", "tfoot", *ROWS}
+# Elements that end when the named one begins, as their own end tags may be left out.
+ENDED_BY = {
+    "p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "option": {"option"},
+    "td": CELLS, "th": CELLS, "tr": ROWS, "thead": SECTIONS, "tbody": SECTIONS, "tfoot": SECTIONS,
+}
+NOTICE_TAGS = frozenset("p div section".split())
+
+
+@dataclass(eq=False)
+class Path:
+    """The tags around something, as the last of them and the path to it.
+
+    Equal paths are one object, so a page takes memory by its tags however
+    deep they nest. ``outside`` tells whether a tag sets what is in it apart
+    from the article. Tags around the page's main part hold the whole layout
+    and do not count. Of the names of the article's own container only whole
+    ones do, as parts such as those of "tag-cookies" tell its topic or style.
+    """
+
+    tag: str = ""
+    above: Path | None = None
+    name: str = ""
+    main: bool = False
+    own: bool = False
+    outside: bool = False
+    article: bool = False
+    below: dict[str, Path] = field(default_factory=dict)
+
+    def child(self, tag: str) -> Path:
+        if (path := self.below.get(tag)) is None:
+            name, *names = tag.split(" ")
+            path = self.below[tag] = Path(tag, self, name, article=self.article or bool(ARTICLE.search(tag)))
+            if self.main or not MAIN.search(tag):
+                own = not self.own and bool(CONTAINER.search(tag))
+                named = any(map(OUTSIDE_NAMES.fullmatch if own else OUTSIDE_NAMES.search, names))
+                path.main, path.own = self.main, self.own or own
+                path.outside = self.outside or name in OUTSIDE or named
+            else:
+                path.main = True
+        return path
+
+    def within(self, paths: set[Path]) -> bool:
+        """Whether one of ``paths`` leads here."""
+        path = self.above
+        while path is not None and path not in paths:
+            path = path.above
+        return path is not None
 
 
 @dataclass
 class Block:
     """Text between two block tags: the slot it fills, the open tags, and its links' share."""
 
-    path: tuple[str, ...]
+    path: Path
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     slot: tuple = ()
 
-    @property
+    @cached_property
     def text(self) -> str:
         return " ".join(html.unescape("".join(self.parts)).split())
 
@@ -76,19 +128,25 @@ def _tag(name: str, attributes: str) -> str:
     return " ".join([name, *STATE.sub("", named).split()])
 
 
-def read_page(source: str) -> tuple[list[tuple[str, ...]], list[tuple[int, Block]]]:
+def read_page(source: str, root: Path) -> tuple[list[Path], list[tuple[int, Block]]]:
     """Block tags of a page, each with the tags around it, and its texts with the number of tags before each."""
-    tags: list[tuple[str, ...]] = []
+    tags: list[Path] = []
     blocks: list[tuple[int, Block]] = []
-    path: list[str] = []
-    links, block = 0, Block(())
+    path, open_tags = root, Counter()
+    links, block = 0, Block(root)
+
+    def end_last() -> None:
+        nonlocal path
+        open_tags[path.name] -= 1
+        path = path.above
+
     for token in TOKENS.finditer(source):
         name = token[3]
         if name is None:
             if token[1] is None and not token[0].startswith(("<!", "<?", "</")):
-                if path and path[-1].split(" ", 1)[0] == "head" and not token[0].isspace():
-                    path.pop()
-                    block.path = tuple(path)
+                if path.name == "head" and not token[0].isspace():
+                    end_last()
+                    block.path = path
                 block.parts.append(token[0])
                 block.linked += len(token[0]) * (links > 0)
             continue
@@ -99,25 +157,28 @@ def read_page(source: str) -> tuple[list[tuple[str, ...]], list[tuple[int, Block
         if block.parts:
             blocks.append((len(tags), block))
         if token[2]:
-            open_ = [i for i, tag in enumerate(path) if tag.split(" ", 1)[0] == name]
-            if open_:
-                del path[open_[-1] :]
-            tags.append((*path, f"/{name}"))
+            while open_tags[name] and path.name != name:
+                end_last()
+            if open_tags[name]:
+                end_last()
+            tags.append(path.child(f"/{name}"))
         else:
-            last = path[-1].split(" ", 1)[0] if path else ""
-            if name == "p" and path and path[-1] == "p" or last == "head" and name not in IN_HEAD:
-                path.pop()
-            tag = _tag(name, token[4])
-            tags.append((*path, tag))
+            if path.name == "head" and name not in IN_HEAD:
+                end_last()
+            while path.name in ENDED_BY.get(name, ()):
+                end_last()
+            inner = path.child(_tag(name, token[4]))
+            tags.append(inner)
             if name not in VOID and not token[4].endswith("/"):
-                path.append(tag)
-        links, block = 0, Block(tuple(path))
+                path = inner
+                open_tags[name] += 1
+        links, block = 0, Block(path)
     if block.parts:
         blocks.append((len(tags), block))
     return tags, [(at, b) for at, b in blocks if b.text]
 
 
-def template_of(pages: Iterable[list[tuple[str, ...]]]) -> set[tuple[str, ...]]:
+def template_of(pages: Iterable[list[Path]]) -> set[Path]:
     """Tags of the group's template: those in valid equivalence classes.
 
     Tags with the same number of occurrences on every page share a class. A
@@ -125,7 +186,7 @@ def template_of(pages: Iterable[list[tuple[str, ...]]]) -> set[tuple[str, ...]]:
     if it occurs once on a page or repeats inside a class that does.
     """
     pages = list(pages)
-    vectors: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0] * len(pages))
+    vectors: dict[Path, list[int]] = defaultdict(lambda: [0] * len(pages))
     for i, tags in enumerate(pages):
         for tag, n in Counter(tags).items():
             vectors[tag][i] = n
@@ -133,88 +194,73 @@ def template_of(pages: Iterable[list[tuple[str, ...]]]) -> set[tuple[str, ...]]:
     for tag, vector in vectors.items():
         if 2 * sum(n > 0 for n in vector) > len(pages):
             classes[tuple(vector)].add(tag)
-    template: set[tuple[str, ...]] = set()
+    template: set[Path] = set()
     for vector, members in sorted(classes.items(), key=lambda c: (max(c[0]), -len(c[1]))):
         orders = {tuple(dict.fromkeys(t for t in tags if t in members)) for tags, n in zip(pages, vector, strict=True) if n}
-        nested = max(vector) == 1 or all(any(tag[:k] in template for k in range(1, len(tag))) for tag in members)
+        nested = max(vector) == 1 or all(tag.within(template) for tag in members)
         if len(orders) == 1 and nested:
             template |= members
     return template
 
 
-def _outside(path: tuple[str, ...]) -> bool:
-    """Whether a tag around a text sets it apart from the article.
+def repeated_notices(pages: list[list[Block]]) -> set[str]:
+    """Paragraphs that most pages of a site have, and at least three; copies of a page count once.
 
-    Tags around the page's main part hold the whole layout and do not count.
-    Of the names of the article's own container only whole ones do, as parts
-    such as those of "tag-cookies" tell its topic or style.
+    Headings, list items, table cells and labels are no notices: articles of one
+    kind share them, as recipes do "Ingredients".
     """
-    main = next((i for i, tag in enumerate(path) if MAIN.search(tag)), None)
-    below = path if main is None else path[main + 1 :]
-    own = next((i for i, tag in enumerate(below) if CONTAINER.search(tag)), None)
-    for i, tag in enumerate(below):
-        name, *names = tag.split()
-        if name in OUTSIDE or any(map(OUTSIDE_NAMES.fullmatch if i == own else OUTSIDE_NAMES.search, names)):
-            return True
-    return False
-
-
-def repeated_texts(pages: list[list[str]]) -> set[str]:
-    """Texts that most pages of a site have, and at least three; copies of a page count once."""
-    distinct = set(map(tuple, pages))
-    counts = Counter(text for page in distinct for text in set(page))
+    distinct = {tuple(b.text for b in page): page for page in pages}.values()
+    counts = Counter(text for page in distinct for text in {b.text for b in page if b.path.name in NOTICE_TAGS})
     return {text for text, n in counts.items() if n > 2 and 2 * n > len(distinct)}
 
 
-def _without_repeated(texts: list[str], repeated: set[str]) -> list[str]:
-    """A page's own texts; all of them if most are repeated, as the page is then a near copy of others."""
-    own = [text for text in texts if text not in repeated]
-    if 2 * len(own) < len(texts) and 2 * sum(map(len, own)) < sum(map(len, texts)):
-        return texts
-    return own
+def _without_notices(page: list[Block], notices: set[str]) -> list[str]:
+    """A page's texts without notices; all of them if most paragraphs are repeated, as it is then a near copy of others."""
+    paragraphs = [b.text for b in page if b.path.name in NOTICE_TAGS]
+    own = [text for text in paragraphs if text not in notices]
+    if 2 * len(own) < len(paragraphs) and 2 * sum(map(len, own)) < sum(map(len, paragraphs)):
+        notices = set()
+    return [b.text for b in page if b.path.name not in NOTICE_TAGS or b.text not in notices]
 
 
 def extract_group(sources: list[str], sites: list[str] | None = None) -> list[str]:
     """Main text of each page of a group that shares a template; the pages are of one site unless ``sites`` names theirs."""
-    pages = [read_page(source) for source in sources]
+    root = Path()
+    pages = [read_page(source, root) for source in sources]
     template = template_of(tags for tags, _ in pages)
-    slots: dict[tuple, list[tuple[int, Block]]] = defaultdict(list)
+    slots: dict[tuple[Path, Path], list[tuple[int, Block]]] = defaultdict(list)
     for i, (tags, blocks) in enumerate(pages):
-        last, at = (), 0
+        last, at = root, 0
         for before, block in blocks:
             for tag in tags[at:before]:
                 last = tag if tag in template else last
             at = before
             block.slot = (last, block.path)
             slots[block.slot].append((i, block))
-    inside = {path for path in {path for _, path in slots} if not _outside(path)}
-    article = {path for path in inside if any(map(ARTICLE.search, path))}
-    with_article = {i for (_, path), found in slots.items() if path in article for i, _ in found}
+    with_article = {i for (_, path), found in slots.items() if path.article and not path.outside for i, _ in found}
     kept = set()
     for slot, found in slots.items():
         path = slot[1]
-        if path not in inside:
+        if path.outside:
             continue
         size = sum(len(b.text) for _, b in found)
         linked = sum(b.linked for _, b in found)
         on, texts = {i for i, _ in found}, {b.text for _, b in found}
-        fixed = path not in article and len(on) > 2 and len(texts) <= len(found) / len(on)
+        fixed = not path.article and len(on) > 2 and len(texts) <= len(found) / len(on)
         # An article's headline often links to the article itself.
-        headline = path in article and HEADING.match(path[-1])
+        headline = path.article and HEADING.match(path.name)
         if not fixed and (headline or 2 * linked <= size):
             kept.add(slot)
+    by_site = defaultdict(list)
+    sites = sites or [""] * len(pages)
     chosen = [
-        [b.text for _, b in blocks if b.slot in kept and (i not in with_article or b.path in article)]
+        [b for _, b in blocks if b.slot in kept and (i not in with_article or b.path.article)]
         for i, (_, blocks) in enumerate(pages)
     ]
-    by_site = defaultdict(list)
-    for site, texts in zip(sites or [""] * len(pages), chosen, strict=True):
-        by_site[site].append(texts)
-    repeated = {site: repeated_texts(found) for site, found in by_site.items()}
-    return [
-        "\n".join(_without_repeated(texts, repeated[site]))
-        for site, texts in zip(sites or [""] * len(pages), chosen, strict=True)
-    ]
+    for site, page in zip(sites, chosen, strict=True):
+        by_site[site].append(page)
+    notices = {site: repeated_notices(found) for site, found in by_site.items()}
+    return ["\n".join(_without_notices(page, notices[site])) for site, page in zip(sites, chosen, strict=True)]
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

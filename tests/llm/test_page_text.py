@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import random
+import time
 
 from shoplens.llm import page_text
 
@@ -38,9 +39,10 @@ def test_articles_come_back_whole(spark):
 
 
 def test_template_needs_one_order():
-    pages = [[("a",), ("b",), ("c",)], [("a",), ("c",), ("b",)], [("a",), ("b",), ("c",)]]
+    a, b, c = map(page_text.Path().child, "abc")
+    pages = [[a, b, c], [a, c, b], [a, b, c]]
     assert page_text.template_of(pages) == set()
-    assert page_text.template_of(pages[::2] * 2) == {("a",), ("b",), ("c",)}
+    assert page_text.template_of(pages[::2] * 2) == {a, b, c}
 
 
 def test_layout_names_around_the_article_do_not_hide_it():
@@ -84,3 +86,24 @@ def test_small_sites_are_judged_whole(spark):
     rows = [(i, f"http://s{i % 40}.example/{i}", page.format(i=i)) for i in range(200)]
     got = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r.page_id: r.text for r in got} == {i: f"Story {i}.\nEnd of {i}." for i in range(200)}
+
+
+def test_headings_and_items_that_recipes_share_stay():
+    page = (
+        "<article><h1>Cake {i}</h1><h2>Ingredients</h2><ul><li>Salt<li>{i} eggs</ul><table><tr><th>Time<td>1 hour</table>"
+        "<h2>Method</h2><p>Bake {i}.</p><p>Read us every day.</p></article>"
+    )
+    want = [f"Cake {i}\nIngredients\nSalt\n{i} eggs\nTime\n1 hour\nMethod\nBake {i}." for i in range(6)]
+    assert page_text.extract_group([page.format(i=i) for i in range(6)]) == want
+
+
+def test_large_pages_of_unclosed_tags_take_seconds():
+    for part in ("<li>item", "<tr><td>cell", "<div>part", "<p>text<dt>word<dd>sense", "<option>", '<a title="', "<a ", "<!", "<b x='", "</p"):
+        page = "<article><p>Start</p>" + part * (1_000_000 // len(part))
+        began = time.monotonic()
+        text, = page_text.extract_group([page])
+        assert text.startswith("Start") and time.monotonic() - began < 30, part
+
+
+def test_quotes_in_bare_values_do_not_hide_text():
+    assert page_text.extract_group(["<article><p class=it's>One</p><p title=\"a > b\">It's two</p></article>"]) == ["One\nIt's two"]
