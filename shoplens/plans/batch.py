@@ -229,16 +229,10 @@ def page_conversion_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_user_actions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Replace the typed, date-partitioned action table and its quarantine,
-    then read the typed table back."""
-    raw = _t(spark, base_dir, "user_visit_action")
-    out = work_dir(spark, "user_actions", fresh=True)
-    counts = SA.load_user_actions(raw, f"{out}/typed", f"{out}/quarantine")
-    spark.createDataFrame(
-        [(counts.read, counts.kept, counts.quarantined)], "rows_read bigint, rows_kept bigint, rows_quarantined bigint"
-    ).write.mode("overwrite").parquet(f"{out}/load_counts")
-    typed = spark.read.parquet(f"{out}/typed")
-    return typed.select(*SA.TYPED_ACTION_COLUMNS)
+    """Replace the typed, date-partitioned table ``user_actions``, its
+    quarantine and its load counts, then read the typed table back."""
+    SA.load_user_actions(_t(spark, base_dir, "user_visit_action"), work_dir(spark, "tables"))
+    return spark.table("user_actions").select(*SA.TYPED_ACTION_COLUMNS)
 
 
 def offline_task_run(spark: SparkSession, base_dir: str) -> DataFrame:

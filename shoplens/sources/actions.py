@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.ids import absent_to_null, split_ids
 from shoplens.functions.times import parse_action_time, parse_day
+from shoplens.sources.sinks import replace_table
 
 TYPED_ACTION_COLUMNS = [
     "date",
@@ -70,23 +71,27 @@ class LoadCounts:
     quarantined: int
 
 
-def load_user_actions(raw: DataFrame, table_path: str, quarantine_path: str) -> LoadCounts:
-    """Replace the typed action table, partitioned by date, and the quarantine.
+def load_user_actions(raw: DataFrame, folder: str, name: str = "user_actions") -> LoadCounts:
+    """Replace the action table ``name``, partitioned by date, and ``name``_quarantine.
 
-    Both writes are single scans of the input; counts are collected as
-    observed metrics of those scans instead of extra count jobs.
+    The tables' files lie under ``folder``. Both writes are single scans of the
+    input; counts are collected as observed metrics of those scans instead of
+    extra count jobs, and recorded in the table ``name``_loads.
     """
     flag = F.coalesce(_parses(raw), F.lit(False))
     tagged = raw.withColumn("_ok", flag)
     kept_obs = Observation("kept")
     kept = tagged.where("_ok").select(*_typed_columns(raw)).observe(kept_obs, F.count(F.lit(1)).alias("n"))
-    kept.write.mode("overwrite").partitionBy("date").parquet(table_path)
+    replace_table(kept, f"{folder}/{name}", ["date"], name)
     bad_obs = Observation("quarantined")
     bad = tagged.where(~F.col("_ok")).drop("_ok").observe(bad_obs, F.count(F.lit(1)).alias("n"))
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    replace_table(bad, f"{folder}/{name}_quarantine", name=f"{name}_quarantine")
     n_kept = kept_obs.get["n"]
     n_bad = bad_obs.get["n"]
-    return LoadCounts(read=n_kept + n_bad, kept=n_kept, quarantined=n_bad)
+    counts = [(n_kept + n_bad, n_kept, n_bad)]
+    schema = "rows_read bigint, rows_kept bigint, rows_quarantined bigint"
+    replace_table(raw.sparkSession.createDataFrame(counts, schema), f"{folder}/{name}_loads", name=f"{name}_loads")
+    return LoadCounts(*counts[0])
 
 
 # Reference SQL (DuckDB): the typed rows of the action ingest.

@@ -19,12 +19,19 @@ from pyspark.sql.utils import AnalysisException
 VERSION = "batch_id"
 
 
-def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write ``df`` in place of whatever the table held."""
+def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), name: str | None = None) -> None:
+    """Write ``df`` in place of whatever the table at ``path`` held.
+
+    With ``name`` the session's catalog has the table under that name too, and
+    keeps it from one run to the next.
+    """
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    if name:
+        writer.option("path", path).saveAsTable(name, format="parquet")
+    else:
+        writer.parquet(path)
 
 
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
