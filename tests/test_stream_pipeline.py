@@ -5,13 +5,16 @@ including a stop and restart between batches."""
 from __future__ import annotations
 
 import datetime as dt
+import random
 
+import pandas as pd
 import pytest
 
 from shoplens.operators import ads as AD
 from shoplens.sources.adlog import parse_ad_log
 from shoplens.sources.tables import AD_BLACKLIST, AD_LOG
 from shoplens.streaming import pipeline as PL
+from shoplens.streaming.blacklist import judge_batch, recent_counts
 
 from tests.helpers import rows
 
@@ -205,3 +208,23 @@ def test_blacklist_table_takes_a_user_once(spark, scratch):
     for batch_id in (1, 2):
         sinks.add_to_blacklist(spark, listed, f"{scratch}/listed", batch_id)
     assert rows(sinks.read_if_exists(spark, f"{scratch}/listed", AD_BLACKLIST).select("user_id")) == [(7,), (8,)]
+
+
+def test_user_state_does_not_grow_with_days():
+    """Thirty made-up days of one user, up to two days late, judged in small batches."""
+    rng = random.Random(1)
+    clicks = pd.DataFrame([
+        (0, n, pd.Timestamp("2026-04-01") + pd.Timedelta(hours=n // 10), "a", "c", 7, rng.randrange(5), None) for n in range(7200)
+    ], columns=["kafka_partition", "kafka_offset", "click_time", "area", "city", "user_id", "ad_id", "arrival_time"])
+    clicks["day"] = clicks["click_time"].dt.date
+    arrival = clicks["click_time"] + pd.to_timedelta([rng.choice([0, 0, 0, 48]) for _ in range(7200)], unit="h")
+    batches = [part for _, part in clicks.groupby(arrival.dt.floor("4h"))]
+    for threshold in (1000, 61):
+        state, whole, sizes = (False, {}), (False, {}), []
+        for part in batches:
+            judged, *state = judge_batch(part, *state, threshold)
+            expected, *whole = judge_batch(part, *whole, threshold)
+            state[1] = recent_counts(state[1])
+            sizes.append(len(state[1]))
+            assert judged.equals(expected)
+        assert max(sizes) <= 5 * 8
