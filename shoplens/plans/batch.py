@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 from shoplens.operators import actions as A
 from shoplens.operators import ads as AD
 from shoplens.operators import attribution as AT
+from shoplens.operators import audience as AU
 from shoplens.operators import baskets as B
 from shoplens.operators import categories as C
+from shoplens.operators import forecast as FO
 from shoplens.operators import journeys as JO
 from shoplens.operators import jsondocs as J
 from shoplens.operators import pageflow as P
+from shoplens.operators import payments as PA
+from shoplens.operators import popular_flows as PF
 from shoplens.operators import quality as Q
 from shoplens.operators import recommendations as RC
 from shoplens.operators import regions as R
@@ -391,6 +395,27 @@ def user_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     return JO.user_retention(_actions(spark, base_dir))
 
 
+def order_payments(spark: SparkSession, base_dir: str) -> DataFrame:
+    return PA.order_payments(_actions(spark, base_dir))
+
+
+def payment_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return FO.payment_forecast(A.with_kind(_actions(spark, base_dir)))
+
+
+def audience_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    actions = A.with_kind(_actions(spark, base_dir))
+    return AU.audience_report(actions, _t(spark, base_dir, "user_info"), _t(spark, base_dir, "city_info"))
+
+
+def ad_reach_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    return AU.ad_reach_plan(_accepted(spark, base_dir))
+
+
+def popular_page_flows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return PF.popular_page_flows(_actions(spark, base_dir))
+
+
 # ---- regions and dimensions -------------------------------------------
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(
@@ -76,3 +76,14 @@ def work_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     if fresh:
         path = f"{path}/run-{uuid.uuid4().hex[:12]}"
     return path
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read from there.
+
+    The files outlive executors, so a lost executor never repeats the work
+    before this point.
+    """
+    path = work_dir(df.sparkSession, "stored", fresh=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

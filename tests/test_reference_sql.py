@@ -9,6 +9,7 @@ import pytest
 from shoplens.operators import actions as A
 from shoplens.operators import ads as AD
 from shoplens.operators import attribution as AT
+from shoplens.operators import audience as AU
 from shoplens.operators import baskets as BA
 from shoplens.operators import categories as C
 from shoplens.operators import journeys as JO
@@ -75,6 +76,7 @@ CASES = [
     (B.category_purchase_funnel, JO.CATEGORY_PURCHASE_FUNNEL_SQL),
     (B.products_ordered_together, BA.PRODUCTS_ORDERED_TOGETHER_SQL),
     (B.user_retention, JO.USER_RETENTION_SQL),
+    (B.audience_report, AU.AUDIENCE_REPORT_SQL),
 ]
 
 
