@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-SHARD_SYMBOLS = 1 << 20
+SHARD_SYMBOLS = 1 << 15
 
 
 @dataclass

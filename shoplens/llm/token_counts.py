@@ -1,10 +1,10 @@
 """Number of tokens a unigram tokenizer gives, without building the tokens.
 
 Vocabulary pieces that occur in a word come from an Aho-Corasick automaton; a
-Viterbi pass over them carries only the best score and its piece count. Of
-equal scores the piece that starts first wins, and a character without a piece
-of its own may be unknown at the least score minus ten, as the public unigram
-tokenizers do. No piece reaches from a word into the space after it, so words
+Viterbi pass over them carries only the best score and its piece count, for as
+many characters back as the longest piece has. Of equal scores the piece that
+starts first wins, and a character without a piece of its own may be unknown at
+the least score minus ten, as the public unigram tokenizers do. No piece reaches from a word into the space after it, so words
 are solved apart and remembered.
 """
 
@@ -26,6 +26,7 @@ from shoplens.llm.frames import add_columns, read_corpus
 SPACE = "▁"
 REMEMBERED = 400_000
 UNKNOWN_PENALTY = 10.0
+NO_MATCH = (-1, (0, 0.0))
 
 
 class PieceCounter:
@@ -39,6 +40,7 @@ class PieceCounter:
         pieces = [(p, s) for p, s in pieces if p]
         self.unknown = min((s for _, s in pieces), default=0.0) - UNKNOWN_PENALTY
         self.by_bytes, self.known = by_bytes, {p for p, _ in pieces if len(p) == 1}
+        self.longest = max((len(p) for p, _ in pieces), default=0)
         self.pieces = ahocorasick.Automaton()
         for piece, score in pieces:
             self.pieces.add_word(piece, (len(piece), score))
@@ -49,26 +51,28 @@ class PieceCounter:
 
     def solve(self, text: str) -> int:
         """Pieces on the best path over ``text``."""
-        n = len(text)
-        starts: list[list[tuple[int, float]]] = [[] for _ in range(n + 1)]
-        if len(self.pieces):
-            for last, (size, score) in self.pieces.iter(text):
-                starts[last + 1].append((last + 1 - size, score))
-        best, count, odd = [0.0] * (n + 1), [0] * (n + 1), [False] * (n + 1)
-        for end in range(1, n + 1):
-            char, top, found = text[end - 1], None, starts[end]
-            if len(found) > 1:
-                found.sort()
-            for start, score in found:
-                total = best[start] + score
+        size = min(len(text), self.longest) + 1  # no piece reaches further back
+        best, count, odd = [0.0] * size, [0] * size, False
+        matches = self.pieces.iter(text) if self.longest else iter(())
+        last, piece = next(matches, NO_MATCH)
+        for end, char in enumerate(text, 1):
+            top, n = None, 0
+            while last == end - 1:  # the longest piece comes first
+                start = (end - piece[0]) % size
+                total = best[start] + piece[1]
                 if top is None or total > top:
-                    top, count[end] = total, count[start] + 1
-            if char not in self.known and (top is None or best[end - 1] + self.unknown > top):
-                top, odd[end] = best[end - 1] + self.unknown, True
-                more = len(char.encode("utf-8", "surrogatepass")) if self.by_bytes else int(not odd[end - 1])
-                count[end] = count[end - 1] + more
-            best[end] = top
-        return count[n]
+                    top, n = total, count[start] + 1
+                last, piece = next(matches, NO_MATCH)
+            if char in self.known:
+                odd = False
+            else:
+                before, follows = (end - 1) % size, odd
+                odd = top is None or best[before] + self.unknown > top
+                if odd:
+                    top = best[before] + self.unknown
+                    n = count[before] + (len(char.encode("utf-8", "surrogatepass")) if self.by_bytes else int(not follows))
+            best[end % size], count[end % size] = top, n
+        return count[len(text) % size]
 
     def count(self, text: str | None) -> int:
         """Tokens of a text with its spaces marked and one put before it; 0 for an empty one."""

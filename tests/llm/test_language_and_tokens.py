@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -84,3 +85,14 @@ def test_token_counts_of_odd_documents(spark):
     counter = token_counts.PieceCounter(pieces, by_bytes)
     assert all(r.n == (counter.solve("▁" + r.text.replace(" ", "▁")) if r.text else 0) for r in got)
     assert len(got) == len(rows)
+
+
+def test_a_very_long_word_needs_little_memory():
+    rng = random.Random(3)
+    counter = token_counts.PieceCounter([("a", -2.0), ("ab", -2.5), ("bca", -3.0), ("▁", -1.0)], by_bytes=False)
+    word = "".join(rng.choices("abcd", k=400_000))
+    tracemalloc.start()
+    whole = counter.solve(word)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1 << 20 and 200_000 < whole < 400_000
