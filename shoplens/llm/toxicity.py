@@ -4,7 +4,8 @@ A text's features are the hashed character n-grams it contains. Each counts
 with the log ratio of its share among toxic and among other texts, learned
 from all labelled rows; a logistic regression on these scaled features gives
 the score. N-grams that tell little about the label are left out, so a long
-harmless text doesn't gather weight.
+harmless text doesn't gather weight. Some labelled texts take no part in either
+step: how sure the score may be is learned from them.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ MIN_RATIO = 1.0
 RIDGE = 1e-4
 FIT_ROWS = 20_000
 THRESHOLD = 0.3
+DROP_FROM = 0.5  # documents go only if they are likelier toxic than not
+LEFT_OUT = 5  # one labelled text in so many calibrates the score
 
 
 @dataclass
@@ -117,11 +120,13 @@ def log_count_ratios(labelled: DataFrame) -> np.ndarray:
 def fit(labelled: DataFrame, sample: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> ToxicityModel:
     """A model of ``labelled`` (text, toxic 0 or 1).
 
-    All rows give the n-grams' ratios; the regression is fitted on the rows
-    that ``sample`` keeps. Without toxic or without other texts the model gives
-    every text their share.
+    Four fifths of the texts, told by a hash, give the n-grams' ratios; the
+    regression is fitted on those that ``sample`` keeps and calibrated on the
+    kept ones of the last fifth. Without toxic texts, without others or without
+    n-grams that tell them apart, every text gets the toxic ones' share.
     """
-    ratios = log_count_ratios(labelled)
+    left_out = F.pmod(F.xxhash64("text"), F.lit(LEFT_OUT)) == 0
+    ratios = log_count_ratios(labelled.filter(~left_out))
     used = ratios != 0
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,17 +135,34 @@ def fit(labelled: DataFrame, sample: Callable[[DataFrame], DataFrame] = lambda r
             for lo, _, row, gram in ngrams_of(batch.column(0), used):
                 for r, part in zip(*_split(row, gram.astype(np.int32)), strict=True):
                     grams[lo + r] = part
-            arrays = [batch.column(1).cast(pa.int32()), pa.array(grams, pa.list_(pa.int32()))]
-            yield pa.RecordBatch.from_arrays(arrays, names=["toxic", "grams"])
-
-    rows = sample(labelled).select("text", "toxic").mapInArrow(features, "toxic int, grams array<int>").toPandas()
-    toxic = rows["toxic"].to_numpy(np.float64)
-    if toxic.sum() in (0, len(toxic)):
-        share = toxic.mean() if len(toxic) else 0.0
+            arrays = [batch.column(1).cast(pa.int32()), batch.column(2), pa.array(grams, pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays(arrays, names=["toxic", "left_out", "grams"])
+
+    rows = sample(labelled).select("text", "toxic", left_out.alias("left_out"))
+    rows = rows.mapInArrow(features, "toxic int, left_out boolean, grams array<int>").toPandas()
+    fitted, aside = rows[~rows["left_out"]], rows[rows["left_out"]]
+    toxic = fitted["toxic"].to_numpy(np.float64)
+    grams = np.concatenate([np.zeros(0, np.int64), *fitted["grams"]]).astype(np.int64)
+    if toxic.sum() in (0, len(toxic)) or not len(grams):
+        share = rows["toxic"].mean() if len(rows) else 0.0
         return ToxicityModel(np.zeros(1 << BITS), float(np.log((share + 1e-6) / (1 - share + 1e-6))))
-    sizes = rows["grams"].map(len).to_numpy()
-    weights, bias = _regress(np.concatenate(rows["grams"].to_list()).astype(np.int64), sizes, toxic, ratios)
-    return ToxicityModel((weights * ratios).astype(np.float32), bias)
+    sizes = fitted["grams"].map(len).to_numpy()
+    weights, bias = _regress(grams, sizes, toxic, ratios)
+    weights = weights * ratios
+    sums = np.array([weights[own].sum() + bias for own in aside["grams"]])
+    slope, shift = _calibrate(sums, aside["toxic"].to_numpy(np.float64))
+    return ToxicityModel((slope * weights).astype(np.float32), slope * bias + shift)
+
+
+def _calibrate(sums: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+    """Slope and shift that make ``sums`` the log odds of ``toxic``; near 1 and 0 where rows are few."""
+    x, start = np.stack([sums, np.ones(len(sums))], axis=1), np.array([1.0, 0.0])
+    fit = start
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(x @ fit, -500, 500)))
+        slope = x.T @ (p - toxic) + fit - start
+        fit = fit - np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.eye(2), slope).clip(-0.5, 0.5)
+    return max(float(fit[0]), 0.0), float(fit[1])
 
 
 def _split(rows: np.ndarray, values: np.ndarray) -> tuple[list, list]:
@@ -175,7 +197,7 @@ def learn(docs: DataFrame, labels: DataFrame, use: Column | None = None, fit_row
 
     ``use`` is a condition on doc_id. A document labelled twice counts as
     toxic if either label says so. At most about ``fit_rows`` labelled rows,
-    chosen by a hash of doc_id, enter the regression; ratios use them all.
+    chosen by a hash of doc_id, enter the regression and its calibration.
     """
     marks = labels.filter("doc_id is not null and toxic in (0, 1)")
     marks = marks.filter(use) if use is not None else marks
@@ -192,8 +214,11 @@ def with_scores(docs: DataFrame, model: ToxicityModel, column: str) -> DataFrame
     return add_columns(docs, [T.StructField(column, T.DoubleType())], lambda texts: [pa.array(shared.value.score(texts))])
 
 
-def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` without those whose score reaches ``threshold``."""
+def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = DROP_FROM) -> DataFrame:
+    """``docs`` without those whose score reaches ``threshold``.
+
+    Repeated rows are judged alike and all stay or go; null texts count as empty.
+    """
     score = fresh_name(docs, "toxicity")
     return with_scores(docs, learn(docs, labels), score).filter(F.col(score) < threshold).drop(score)
 
