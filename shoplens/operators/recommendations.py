@@ -17,11 +17,13 @@ from shoplens.functions.ids import split_ids
 from shoplens.functions.times import hour_bucket
 from shoplens.operators.actions import is_click
 from shoplens.operators.baskets import pair_counts
+from shoplens.session import stored
 
 TOP_PRODUCTS = 10
 LINKS = 50
 LEAST_DEVIATIONS = 4.0
 PRIOR_SESSIONS = 1.0
+ROUNDING = 1e-9
 
 
 def product_interest(actions: DataFrame) -> DataFrame:
@@ -63,20 +65,38 @@ def product_links(interest: DataFrame, links: int = LINKS) -> tuple[DataFrame, D
     return popularity, strongest.select(F.col("a").alias("product_id"), F.col("b").alias("linked_id"), "affinity")
 
 
+def reaching_links(links: DataFrame, popularity: DataFrame, least: DataFrame) -> DataFrame:
+    """The links to products that some user's history can raise to a score of ``least``.
+
+    A user's affinity to a product is an average over the history, so it never
+    exceeds the strongest link to that product. Where even that link leaves a
+    product below ``least``, none of its links can change what anyone is shown.
+    """
+    most = links.groupBy("linked_id").agg(F.max("affinity").alias("most"))
+    reached = most.join(popularity, F.col("linked_id") == F.col("product_id")).join(F.broadcast(least))
+    reached = reached.where(F.col("popular") * (1 + F.col("most")) * (1 + ROUNDING) >= F.col("least"))
+    return links.join(reached.select("linked_id"), "linked_id", "left_semi")
+
+
 def product_recommendations(actions: DataFrame, products: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
     """The ``k`` best products of the product table for every user with an action.
 
     Columns: user_id, product_id, product_name, score, rank; ties by product id.
+    Everyone can be shown the ``k`` most popular products, so only links that can
+    lift a product to the last of these are followed from users' histories.
     """
-    interest = product_interest(actions)
-    popularity, links = product_links(interest)
+    interest = stored(product_interest(actions))
+    popularity, links = map(stored, product_links(interest))
     known = popularity.join(products.select("product_id", "product_name"), "product_id")
     # The k most popular products are one row, whatever the size of the table.
-    top = known.orderBy(F.desc("popular"), "product_id").limit(k).agg(F.collect_list("product_id").alias("top"))
+    top = known.orderBy(F.desc("popular"), "product_id").limit(k)
+    least = top.agg(F.when(F.count(F.lit(1)) == k, F.min("popular")).otherwise(0.0).alias("least"))
+    top = top.agg(F.collect_list("product_id").alias("top"))
     users = actions.select("user_id").distinct().join(F.broadcast(top))
     general = users.select("user_id", F.explode("top").alias("product_id"), F.lit(0.0).alias("affinity"))
     history = interest.select("user_id", "product_id").distinct()
     sizes = history.groupBy("user_id").agg(F.count(F.lit(1)).alias("size"))
+    links = reaching_links(links, popularity, least)
     linked = history.join(links, "product_id").groupBy("user_id", F.col("linked_id").alias("product_id"))
     linked = linked.agg(F.sum("affinity").alias("affinity")).join(sizes, "user_id")
     linked = linked.select("user_id", "product_id", (F.col("affinity") / F.col("size")).alias("affinity"))

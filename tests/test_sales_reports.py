@@ -132,3 +132,25 @@ def test_recommendations_beat_the_most_popular_products(spark):
     hits = sum(len(later[u] & set(shown[u])) for u in later)
     assert all(len(set(s)) == 10 for s in shown.values()) and len(shown) == 600
     assert hits > 1.2 * sum(len(later[u] & set(popular)) for u in later)
+
+
+def test_only_links_that_can_change_recommendations_are_followed(spark, monkeypatch):
+    """Made-up sessions hold a few products that all like and a long tail of rare ones."""
+    rng, log = random.Random(4), []
+    for session in range(500):
+        picks = [*rng.choices(range(1, 16), k=4), *rng.choices(range(100, 900), k=3)]
+        log += [action(session % 120, session * 60 + i, f"s{session}", click=p) for i, p in enumerate(picks)]
+    actions = valid_actions(spark.createDataFrame(log, USER_VISIT_ACTION))
+    products = spark.createDataFrame([(i, f"p{i}") for i in range(1, 900)], "product_id long, product_name string")
+    follow, counts = recommendations.reaching_links, []
+
+    def counted(links, popularity, least):
+        kept = follow(links, popularity, least)
+        counts.append((kept.count(), links.count()))
+        return kept
+
+    monkeypatch.setattr(recommendations, "reaching_links", counted)
+    got = rows(recommendations.product_recommendations(actions, products))
+    monkeypatch.setattr(recommendations, "reaching_links", lambda links, *_: links)
+    assert got == rows(recommendations.product_recommendations(actions, products))
+    assert counts[0][0] < counts[0][1] / 10
