@@ -14,7 +14,7 @@ from shoplens.operators import ads as AD
 from shoplens.sources.adlog import parse_ad_log
 from shoplens.sources.tables import AD_BLACKLIST, AD_LOG
 from shoplens.streaming import pipeline as PL
-from shoplens.streaming.blacklist import judge_batch, recent_counts
+from shoplens.streaming.blacklist import judge_batch, judge_stream, judge_users, recent_counts
 
 from tests.helpers import rows
 
@@ -228,3 +228,31 @@ def test_user_state_does_not_grow_with_days():
             sizes.append(len(state[1]))
             assert judged.equals(expected)
         assert max(sizes) <= 5 * 8
+
+
+def test_many_users_are_judged_together_as_each_alone(spark):
+    """Made-up clicks of 40 users in five micro-batches; some pass the threshold."""
+    rng = random.Random(9)
+    clicks = pd.DataFrame([
+        (0, n, pd.Timestamp("2026-04-01") + pd.Timedelta(minutes=n), "a", "c", min(rng.randrange(60), 39), rng.randrange(3), None)
+        for n in range(3000)
+    ], columns=["kafka_partition", "kafka_offset", "click_time", "area", "city", "user_id", "ad_id", "arrival_time"])
+    clicks["day"] = clicks["click_time"].dt.date
+    listed, counts, alone = set(), {}, {}
+    for start in range(0, 3000, 600):
+        part = clicks[start:start + 600].sample(frac=1, random_state=start)
+        got = judge_users(part, listed, counts, 20)
+        expected = []
+        for user, own in part.groupby("user_id"):
+            judged, *alone[user] = judge_batch(own, *alone.get(user, (False, {})), 20)
+            expected.append(judged)
+        flags = ["kafka_offset", "accepted", "newly_listed"]
+        assert sorted(map(tuple, got[flags].values)) == sorted(map(tuple, pd.concat(expected)[flags].values))
+    assert listed == {u for u, (is_listed, _) in alone.items() if is_listed} and 0 < len(listed) < 40
+    assert counts == {u: c for u, (is_listed, c) in alone.items() if not is_listed}
+
+
+def test_users_share_state_groups(spark):
+    clicks = spark.readStream.format("rate").load().selectExpr("value AS user_id")
+    plan = judge_stream(clicks, 1)._jdf.queryExecution().analyzed().toString()
+    assert "FlatMapGroupsInPandasWithState" in plan and "pmod(xxhash64(user_id" in plan
