@@ -16,9 +16,9 @@ def action_quality_report(actions: DataFrame, users: DataFrame, cities: DataFram
     """Per partition day (the ``date`` text as given): rows, bad times,
     repeated rows, late rows, unknown users and unknown cities.
 
-    One pass: rows are flagged against the two dimensions (semi-join style
-    left joins on distinct ids), grouped by all columns to count repeats, and
-    then rolled up per day.
+    Rows are flagged against the two dimensions (semi-join style left joins on
+    distinct ids) and counted per day where they are read. Repeats are sought
+    among rows whose hash occurs again, so that only these are grouped whole.
     """
     known_users = users.select("user_id").distinct().withColumn("_known_user", F.lit(True))
     known_cities = cities.select("city_id").distinct().withColumn("_known_city", F.lit(True))
@@ -27,24 +27,38 @@ def action_quality_report(actions: DataFrame, users: DataFrame, cities: DataFram
         actions.join(known_users, "user_id", "left")
         .join(known_cities, "city_id", "left")
         .select(
-            *ACTION_COLUMNS,
+            "date",
             ts.isNull().alias("_bad_time"),
             (ts.isNotNull() & (F.substring("action_time", 1, 10) != F.col("date"))).alias("_late"),
             F.col("_known_user").isNull().alias("_unknown_user"),
             F.col("_known_city").isNull().alias("_unknown_city"),
         )
     )
-    flags = ["_bad_time", "_late", "_unknown_user", "_unknown_city"]
-    distinct_rows = flagged.groupBy(*ACTION_COLUMNS, *flags).agg(F.count(F.lit(1)).alias("_n"))
-    n = F.col("_n")
-    return distinct_rows.groupBy("date").agg(
-        F.sum(n).alias("row_count"),
-        F.sum(F.when(F.col("_bad_time"), n).otherwise(0)).alias("bad_time_count"),
-        (F.sum(n) - F.count(F.lit(1))).alias("repeated_row_count"),
-        F.sum(F.when(F.col("_late"), n).otherwise(0)).alias("late_row_count"),
-        F.sum(F.when(F.col("_unknown_user"), n).otherwise(0)).alias("unknown_user_count"),
-        F.sum(F.when(F.col("_unknown_city"), n).otherwise(0)).alias("unknown_city_count"),
+    days = flagged.groupBy("date").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_if("_bad_time").alias("bad_time_count"),
+        F.count_if("_late").alias("late_row_count"),
+        F.count_if("_unknown_user").alias("unknown_user_count"),
+        F.count_if("_unknown_city").alias("unknown_city_count"),
     )
+    repeats = repeated_rows(actions).groupBy("date").agg(F.sum("repeats").alias("_repeats"))
+    return days.join(repeats, days["date"].eqNullSafe(repeats["date"]), "left").select(
+        days["date"],
+        "row_count",
+        "bad_time_count",
+        F.coalesce("_repeats", F.lit(0)).alias("repeated_row_count"),
+        "late_row_count",
+        "unknown_user_count",
+        "unknown_city_count",
+    )
+
+
+def repeated_rows(actions: DataFrame) -> DataFrame:
+    """Rows that occur more than once, each once, with ``repeats``: how often they occur again."""
+    hashed = actions.select(*ACTION_COLUMNS, F.xxhash64(*ACTION_COLUMNS).alias("_hash"))
+    again = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    rows = hashed.join(again, "_hash", "left_semi").groupBy(*ACTION_COLUMNS)
+    return rows.agg((F.count(F.lit(1)) - 1).alias("repeats")).where("repeats > 0")
 
 
 def duplicate_users(users: DataFrame) -> DataFrame:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 
+from shoplens.operators.quality import repeated_rows
 from shoplens.plans import batch
+from shoplens.sources.tables import USER_VISIT_ACTION
 from tests.helpers import write_tables
 
 
@@ -22,6 +24,18 @@ def test_a_second_load_replaces_the_first(spark, scratch):
     assert tuple(spark.table("user_actions_loads").first()) == (3, 1, 2)
 
 
+def test_only_rows_that_may_repeat_are_grouped_whole(spark, scratch):
+    log = [log_row(1)] * 3 + [log_row(2, None)] * 2 + [log_row(3), log_row(4, "2026-04-05 10:00:00")]
+    repeated = repeated_rows(spark.createDataFrame(log, USER_VISIT_ACTION))
+    assert sorted((r.user_id, r.repeats) for r in repeated.collect()) == [(1, 2), (2, 1)]
+    folder = write_tables(spark, scratch, user_visit_action=log, user_info=[(1, "a", "a", 30, "p", "f")], city_info=[(1, "c", "east")])
+    report = batch.action_quality_report(spark, folder)
+    assert tuple(report.first()) == ("2026-04-06", 7, 2, 3, 1, 4, 0)
+    plan = report._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    whole = [i for i, line in enumerate(plan) if "Aggregate [" in line and "search_keyword" in line]
+    assert whole and all("Join LeftSemi" in "".join(plan[i + 1:i + 3]) for i in whole)
+
+
 def nested(depth: int) -> str:
     return '{"name":' * depth + "1" + "}" * depth
 
