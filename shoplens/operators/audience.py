@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.operators.actions import ACTIONS_WITH_KIND_SQL
-from shoplens.session import stored
+from shoplens.session import spread, stored
 
 GROUPS = ["day", "area", "professional", "gender"]
 UNKNOWN = "unknown"
 PLANNED_ADS = 10
+#: Each of these rows counts in up to 16 subtotals, which one task holds together.
+ROWS_PER_TASK = 25_000
 
 
 def _named(value: Column) -> Column:
@@ -30,8 +30,9 @@ def audience_report(actions: DataFrame, users: DataFrame, cities: DataFrame) ->
     its values together; unlisted cities and users, and empty values, are
     ``unknown``. A user listed with several professions or genders counts under each.
 
-    Sessions and users are made distinct before subtotals are formed, and each
-    subtotal counts them by id, so no group meets in one task.
+    Sessions and users are made distinct before subtotals are formed. Each task
+    then has all rows of some ids, counts them in every subtotal and passes on
+    only these counts, so no group meets in one task.
     """
     profiles = users.select("user_id", _cleaned("professional").alias("professional"), _cleaned("gender").alias("gender")).distinct()
     areas = cities.select("city_id", _named(F.col("area")).alias("area")).distinct()
@@ -46,9 +47,11 @@ def audience_report(actions: DataFrame, users: DataFrame, cities: DataFrame) ->
         )
     )
     counted = seen.select(*GROUPS, who.alias("who")).select(*GROUPS, "who.*")
-    counted = counted.groupBy(*GROUPS, "what", "id").agg(F.max("pays").alias("pays"))
-    subtotals = [[*kept, "what", "id"] for n in range(len(GROUPS) + 1) for kept in combinations(GROUPS, n)]
-    once = counted.groupingSets(subtotals, *GROUPS, "what", "id").agg(F.max("pays").alias("pays"))
+    counted = stored(counted.groupBy(*GROUPS, "what", "id").agg(F.max("pays").alias("pays")))
+    subtotals = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(GROUPS) - 1))).alias("subtotal")
+    rows = spread(counted, ROWS_PER_TASK, "what", "id").select("*", subtotals)
+    kept = [F.when(F.col("subtotal").bitwiseAND(1 << n) == 0, F.col(c)).alias(c) for n, c in enumerate(GROUPS)]
+    once = rows.select(*kept, "what", "id", "pays").groupBy(*GROUPS, "what", "id").agg(F.max("pays").alias("pays"))
     return once.groupBy(*GROUPS).agg(
         F.count(F.when(F.col("what") == "session", F.col("id"))).alias("session_count"),
         F.count(F.when(F.col("what") == "user", F.col("id"))).alias("user_count"),

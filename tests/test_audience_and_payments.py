@@ -6,6 +6,7 @@ import datetime as dt
 import random
 from collections import Counter, defaultdict
 
+from shoplens import session
 from shoplens.operators import audience, payments, popular_flows
 from shoplens.operators.actions import valid_actions, with_kind
 from shoplens.operators.forecast import payment_forecast
@@ -105,6 +106,19 @@ def test_unlisted_people_and_places_are_unknown(spark):
     assert found[None, "nurse", "female"] == found[None, "nurse", "unknown"] == (1, 1, 1)
 
 
+def test_audience_is_counted_in_tasks_of_bounded_size(spark, small, monkeypatch):
+    want = sorted(map(str, batch.audience_report(spark, small).collect()))
+    dealt = []
+
+    def spread(df, rows_per_task, *columns):
+        dealt.append(session.spread(df, 500, *columns))
+        return dealt[-1]
+
+    monkeypatch.setattr(audience, "spread", spread)
+    assert sorted(map(str, batch.audience_report(spark, small).collect())) == want
+    assert dealt[0].rdd.getNumPartitions() == -(-dealt[0].count() // 500) > 2
+
+
 def test_forecast_beats_one_probability_for_all(spark, data_root):
     actions = with_kind(valid_actions(read_table(spark, str(data_root / "sf0.1"), "user_visit_action")))
     for moment in (dt.datetime(2026, 4, 14, 12), dt.datetime(2026, 4, 16, 20)):
