@@ -119,6 +119,16 @@ def test_audience_is_counted_in_tasks_of_bounded_size(spark, small, monkeypatch)
     assert dealt[0].rdd.getNumPartitions() == -(-dealt[0].count() // 500) > 2
 
 
+def test_page_flows_go_on_over_blocks_and_hours(spark):
+    """Two sessions walk the same 150 pages, the last ten of them an hour later."""
+    log = [(*action(1, i + 3600 * (i >= 140), s)[:3], i, *action(1, i + 3600 * (i >= 140))[4:]) for s in "ab" for i in range(150)]
+    actions = valid_actions(spark.createDataFrame(log, USER_VISIT_ACTION))
+    blocks = popular_flows.page_blocks(actions).collect()
+    assert sorted((r.block, len(r.pages), r.more) for r in blocks) == sorted([(1, 64, True), (2, 64, True), (3, 12, True), (4, 10, False)] * 2)
+    runs = popular_flows._longer(spark.createDataFrame([(r.session, r.block, str(r.pages[-1]), [], r.more) for r in blocks], "session long, block int, flow string, after array<long>, more boolean"), spark.createDataFrame(blocks))
+    assert sorted(r.flow for r in runs.collect()) == sorted(["63,64", "127,128", "139,140"] * 2)
+
+
 def test_forecast_beats_one_probability_for_all(spark, data_root):
     actions = with_kind(valid_actions(read_table(spark, str(data_root / "sf0.1"), "user_visit_action")))
     for moment in (dt.datetime(2026, 4, 14, 12), dt.datetime(2026, 4, 16, 20)):
