@@ -74,7 +74,9 @@ class LoadCounts:
 def load_user_actions(raw: DataFrame, folder: str, name: str = "user_actions") -> LoadCounts:
     """Replace the action table ``name``, partitioned by date, and ``name``_quarantine.
 
-    The tables' files lie under ``folder``. Both writes are single scans of the
+    The tables' files lie under ``folder``. Rows are gathered by date in tasks of
+    even size before they are written, so that none has to sort a large part of
+    the log by date and each date gets few files. Both writes are single scans of the
     input; counts are collected as observed metrics of those scans instead of
     extra count jobs, and recorded in the table ``name``_loads.
     """
@@ -82,7 +84,7 @@ def load_user_actions(raw: DataFrame, folder: str, name: str = "user_actions") -
     tagged = raw.withColumn("_ok", flag)
     kept_obs = Observation("kept")
     kept = tagged.where("_ok").select(*_typed_columns(raw)).observe(kept_obs, F.count(F.lit(1)).alias("n"))
-    replace_table(kept, f"{folder}/{name}", ["date"], name)
+    replace_table(kept.hint("rebalance", "date"), f"{folder}/{name}", ["date"], name)
     bad_obs = Observation("quarantined")
     bad = tagged.where(~F.col("_ok")).drop("_ok").observe(bad_obs, F.count(F.lit(1)).alias("n"))
     replace_table(bad, f"{folder}/{name}_quarantine", name=f"{name}_quarantine")

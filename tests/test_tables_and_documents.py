@@ -24,6 +24,14 @@ def test_a_second_load_replaces_the_first(spark, scratch):
     assert tuple(spark.table("user_actions_loads").first()) == (3, 1, 2)
 
 
+def test_each_date_is_gathered_before_it_is_written(spark, scratch):
+    folder = write_tables(spark, scratch, user_visit_action=[])
+    days = [(f"2026-04-0{1 + i % 5}", *log_row(i)[1:]) for i in range(400)]
+    spark.createDataFrame(days, USER_VISIT_ACTION).repartition(8).write.mode("overwrite").parquet(f"{folder}/user_visit_action.parquet")
+    loaded = batch.load_user_actions(spark, folder)
+    assert loaded.count() == 400 and len(loaded.inputFiles()) == 5
+
+
 def test_only_rows_that_may_repeat_are_grouped_whole(spark, scratch):
     log = [log_row(1)] * 3 + [log_row(2, None)] * 2 + [log_row(3), log_row(4, "2026-04-05 10:00:00")]
     repeated = repeated_rows(spark.createDataFrame(log, USER_VISIT_ACTION))
