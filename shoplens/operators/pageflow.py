@@ -13,45 +13,49 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators.actions import VALID_ACTIONS_SQL
+from shoplens.session import spread
 
 DEFAULT_FLOW = (1, 2, 3, 4, 5, 6, 7)
 
 
 HOP_BUCKET_SECONDS = 3600
+ROWS_PER_TASK = 500_000
 
 
-def page_hops(actions: DataFrame, keys: Sequence[str] = (), bucket_seconds: int = HOP_BUCKET_SECONDS) -> DataFrame:
+def page_hops(
+    actions: DataFrame,
+    keys: Sequence[str] = (),
+    bucket_seconds: int = HOP_BUCKET_SECONDS,
+    rows_per_task: int | None = None,
+) -> DataFrame:
     """``session_id, from_page, to_page, from_ts`` for each action and the next one of its
     session, ordered by time, ties by page. ``n`` actions give ``n - 1`` hops.
 
     A session is cut into time buckets, so that one very long session (a
     crawler) is spread over many window partitions instead of one task.
     Hops inside a bucket come from ``lead`` over (session, bucket); the hop
-    from a bucket's last action to the next bucket's first action comes from a
-    per-bucket first/last table, which has one row per bucket.
+    from a bucket's last action to the next bucket's first action comes from
+    these two alone. With ``rows_per_task``, stored or cached ``actions`` are
+    spread over tasks of about that size.
     """
     bucket = F.floor(F.unix_seconds("action_ts") / bucket_seconds)
-    order = F.struct(F.col("action_ts").alias("t"), F.col("page_id").alias("p"))
     a = actions.select(*keys, "session_id", "action_ts", "page_id", bucket.alias("_b"))
+    if rows_per_task:
+        a = spread(a, rows_per_task, *keys, "session_id", "_b")
     w = Window.partitionBy(*keys, "session_id", "_b").orderBy("action_ts", "page_id")
-    inside = (
-        a.select(*keys, "session_id", "action_ts", "page_id", F.lead("page_id").over(w).alias("to_page"))
-        .where(F.col("to_page").isNotNull())
-        .select(*keys, "session_id", F.col("page_id").alias("from_page"), "to_page", F.col("action_ts").alias("from_ts"))
+    a = a.select(
+        "*",
+        F.lead("page_id").over(w).alias("to_page"),
+        (F.row_number().over(w) == 1).alias("_first"),
+        F.lead("action_ts").over(w).isNull().alias("_last"),
     )
-    ends = a.groupBy(*keys, "session_id", "_b").agg(F.min(order).alias("_first"), F.max(order).alias("_last"))
-    nxt = F.lead("_first").over(Window.partitionBy(*keys, "session_id").orderBy("_b"))
-    across = (
-        ends.select(*keys, "session_id", "_last", nxt.alias("_next"))
-        .where(F.col("_next").isNotNull())
-        .select(
-            *keys,
-            "session_id",
-            F.col("_last.p").alias("from_page"),
-            F.col("_next.p").alias("to_page"),
-            F.col("_last.t").alias("from_ts"),
-        )
+    hop = [*keys, "session_id", F.col("page_id").alias("from_page"), "to_page", F.col("action_ts").alias("from_ts")]
+    inside = a.where(F.col("to_page").isNotNull()).select(*hop)
+    w = Window.partitionBy(*keys, "session_id").orderBy("_b", "_last")
+    ends = a.where(F.col("_first") | F.col("_last")).withColumns(
+        {"to_page": F.lead("page_id").over(w), "_next": F.lead("_b").over(w)}
     )
+    across = ends.where(F.col("_last") & F.col("_next").isNotNull()).select(*hop)
     return inside.unionByName(across)
 
 
@@ -152,7 +156,7 @@ def task_page_conversion(kept: DataFrame, tasks: DataFrame) -> DataFrame:
     broadcast; hops and views are pre-aggregated per task before joining.
     """
     pairs = task_flow_pairs(tasks)
-    hops = page_hops(kept, keys=["task_id"])
+    hops = page_hops(kept, keys=["task_id"], rows_per_task=ROWS_PER_TASK)
     counts = (
         hops.join(pairs, ["task_id", "from_page", "to_page"], "left_semi")
         .groupBy("task_id", "from_page", "to_page")

@@ -246,6 +246,9 @@ def test_page_hops_do_not_depend_on_bucket_width(spark, folder):
     wide = rows(P.page_transition_counts(P.page_hops(actions)))
     assert rows(P.page_transition_counts(P.page_hops(actions, bucket_seconds=1))) == wide
     assert rows(P.page_transition_counts(P.page_hops(actions, bucket_seconds=60))) == wide
+    spread = P.page_hops(actions.cache(), bucket_seconds=60, rows_per_task=100)
+    assert spread.rdd.getNumPartitions() > actions.count() // 100
+    assert rows(P.page_transition_counts(spread)) == wide
 
 
 def _strict_docs(spark, folder):
