@@ -61,9 +61,9 @@ def top_sessions_per_category(
 ) -> DataFrame:
     """For each top category, the ``k`` sessions with most clicks in it, ties
     by session id. ``top`` holds at most ``k`` categories per key group, so it
-    is broadcast into a semi-join."""
+    is broadcast: otherwise all sessions of a category would meet in one task."""
     wanted = top.select(*keys, "category_id")
-    in_top = session_clicks.join(wanted, [*keys, "category_id"], "left_semi")
+    in_top = session_clicks.join(F.broadcast(wanted), [*keys, "category_id"], "left_semi")
     w = Window.partitionBy(*keys, "category_id").orderBy(F.desc("click_count"), F.asc("session_id"))
     return in_top.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 

@@ -22,8 +22,10 @@ from shoplens.operators.categories import (
 from shoplens.operators.pageflow import task_page_conversion
 from shoplens.operators.sampling import DEFAULT_SEED, SAMPLE_SIZE, sample_sessions
 from shoplens.operators.sessions import session_details, session_metrics, session_stats
+from shoplens.session import spread
 
 KEYS = ["task_id"]
+ROWS_PER_TASK = 200_000
 
 
 def session_stat_report(kept: DataFrame, tasks: DataFrame, task_params: DataFrame) -> DataFrame:
@@ -74,7 +76,8 @@ def category_top10_session_report(kept: DataFrame, k: int = TOP_K) -> DataFrame:
     """Per task and top category, the ``k`` sessions that clicked it most."""
     classified = classify_actions(kept)
     top = rank_categories(category_counts(classified, KEYS), k, KEYS)
-    clicks = category_session_clicks(classified, KEYS)
+    clicks = classified.where(F.col("kind") == "click").select(*KEYS, "session_id", "kind", "category_ids")
+    clicks = category_session_clicks(spread(clicks, ROWS_PER_TASK, *KEYS, "session_id"), KEYS)
     return top_sessions_per_category(clicks, top, k, KEYS).select(
         "task_id", "category_id", "session_id", "click_count"
     )

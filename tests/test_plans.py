@@ -10,8 +10,10 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from shoplens import session
 from shoplens.operators.actions import ACTION_COLUMNS, valid_actions
 from shoplens.plans import batch as B
+from shoplens.plans import reports
 from shoplens.sources.tables import read_table
 from shoplens.sources.tasks import valid_tasks
 
@@ -110,3 +112,16 @@ def test_task_filter_equals_a_walk(spark, odd):
                     if all(b is None or age is not None and (age - b) * way > 0 for b, way in bounds):
                         expected[(t.task_id, *r)] += 1
     assert Counter(map(tuple, B.filter_actions(spark, odd).collect())) == expected
+
+
+def test_session_clicks_are_counted_in_tasks_of_bounded_size(spark, small, monkeypatch):
+    want = rows(B.category_top10_session_report(spark, small))
+    dealt = []
+
+    def spread(df, rows_per_task, *columns):
+        dealt.append(session.spread(df, 500, *columns))
+        return dealt[-1]
+
+    monkeypatch.setattr(reports, "spread", spread)
+    assert rows(B.category_top10_session_report(spark, small)) == want
+    assert dealt[0].rdd.getNumPartitions() == -(-dealt[0].count() // 500) > 2
