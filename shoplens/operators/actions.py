@@ -57,16 +57,19 @@ def action_kind_counts(actions: DataFrame) -> DataFrame:
     return count_by_label(with_kind(actions, search_kind=True), "kind", "action_count")
 
 
-def filter_actions(actions: DataFrame, users: DataFrame, tasks: DataFrame) -> DataFrame:
-    """Per valid task, the actions inside its exclusive date range by users in
-    its exclusive age range; ``task_id`` is prepended.
-
-    ``actions`` are valid actions, ``tasks`` the output of ``valid_tasks``.
-    The tasks of each day of the log are listed first, so the log meets them by
-    equal day and every action moves on once, however many tasks want it. The
-    user join is an inner equi-join, so actions of unknown users go and a user
-    listed twice doubles its actions. A task without date bounds also keeps
-    actions whose ``date`` doesn't parse.
+def with_task_ids(
+    actions: DataFrame, users: DataFrame, tasks: DataFrame, session_parts: int | None = None
+) -> DataFrame:
+    """Every action that some valid task wants, once, with these tasks as ``task_ids``.
+
+    ``actions`` are valid actions, ``tasks`` the output of ``valid_tasks``. The
+    tasks of each day of the log are listed first, so the log meets them by
+    equal day. The user join is an inner equi-join, so actions of unknown users
+    go and a user listed twice doubles its actions. A task without date bounds
+    also keeps actions whose ``date`` doesn't parse.
+
+    With ``session_parts`` the rows are dealt over so many partitions by
+    session, before the lists of tasks make them wide.
     """
     day = parse_day("date")
     span = actions.select(F.struct(F.min(day).alias("first"), F.max(day).alias("last"))).scalar()
@@ -83,17 +86,31 @@ def filter_actions(actions: DataFrame, users: DataFrame, tasks: DataFrame) -> Da
     )
     wanted = wanted.groupBy("_day").agg(F.collect_list("_task").alias("_tasks"))
 
-    dated = actions.withColumn("_date", day)
-    matched = dated.join(wanted, dated["_date"].eqNullSafe(wanted["_day"]), "inner")
-    matched = matched.join(users.select("user_id", "age"), "user_id", "inner")
+    on_day = F.col("_date").eqNullSafe(F.col("_day"))
+    dated = actions.withColumn("_date", day).join(wanted.select("_day"), on_day, "left_semi")
+    aged = dated.join(users.select("user_id", "age"), "user_id", "inner")
+    if session_parts:
+        aged = aged.repartition(session_parts, "session_id")
 
     def takes(task):
         age = F.col("age")
         return (task["start_age"].isNull() | (age > task["start_age"])) & (task["end_age"].isNull() | (age < task["end_age"]))
 
-    kept = matched.withColumn("_task", F.explode(F.filter("_tasks", takes)))
+    task_ids = F.transform(F.filter("_tasks", takes), lambda task: task["task_id"])
+    matched = aged.join(wanted, on_day, "inner").withColumn("task_ids", task_ids)
     extra = [c for c in actions.columns if c not in ACTION_COLUMNS]
-    return kept.select("_task.task_id", *ACTION_COLUMNS, *extra)
+    return matched.where(F.size("task_ids") > 0).select("task_ids", *ACTION_COLUMNS, *extra)
+
+
+def per_task(actions: DataFrame) -> DataFrame:
+    """One row per action and task of its ``task_ids``, with ``task_id`` in their place."""
+    return actions.select(F.explode("task_ids").alias("task_id"), *[c for c in actions.columns if c != "task_ids"])
+
+
+def filter_actions(actions: DataFrame, users: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Per valid task, the actions inside its exclusive date range by users in
+    its exclusive age range; ``task_id`` is prepended. See ``with_task_ids``."""
+    return per_task(with_task_ids(actions, users, tasks))
 
 
 # Reference SQL (DuckDB) stating what the action reports return.

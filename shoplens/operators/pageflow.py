@@ -149,14 +149,15 @@ def task_flow_pairs(tasks: DataFrame) -> DataFrame:
     )
 
 
-def task_page_conversion(kept: DataFrame, tasks: DataFrame) -> DataFrame:
+def task_page_conversion(kept: DataFrame, tasks: DataFrame, by_session: bool = False) -> DataFrame:
     """Per task, the conversion rate of each consecutive pair of its flow.
 
     The pair list is at most one row per flow step and task, so it is
     broadcast; hops and views are pre-aggregated per task before joining.
+    Actions stored ``by_session`` are not spread again.
     """
     pairs = task_flow_pairs(tasks)
-    hops = page_hops(kept, keys=["task_id"], rows_per_task=ROWS_PER_TASK)
+    hops = page_hops(kept, keys=["task_id"], rows_per_task=None if by_session else ROWS_PER_TASK)
     counts = (
         hops.join(pairs, ["task_id", "from_page", "to_page"], "left_semi")
         .groupBy("task_id", "from_page", "to_page")

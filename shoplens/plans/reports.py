@@ -46,9 +46,10 @@ def session_stat_report(kept: DataFrame, tasks: DataFrame, task_params: DataFram
 def session_sample_report(kept: DataFrame, n: int = SAMPLE_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
     """Per task, about ``n`` sessions drawn in proportion to their start hour,
     with their details. Session ids are drawn first; the ordered lists are
-    built only for the drawn sessions."""
+    built only for the drawn sessions. Rounding draws at most ``2 * n`` ids per
+    task, so they are broadcast and no other session's actions move."""
     drawn = sample_sessions(session_metrics(kept, KEYS), n, seed, KEYS).select("task_id", "session_id")
-    chosen = kept.join(drawn, ["task_id", "session_id"], "left_semi")
+    chosen = kept.join(F.broadcast(drawn), ["task_id", "session_id"], "left_semi")
     details = session_details(chosen, KEYS)
     return details.select(
         "task_id",
@@ -72,17 +73,20 @@ def category_top10_report(kept: DataFrame, k: int = TOP_K) -> DataFrame:
     return _top(kept, k).select("task_id", "category_id", "click_count", "order_count", "pay_count")
 
 
-def category_top10_session_report(kept: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Per task and top category, the ``k`` sessions that clicked it most."""
+def category_top10_session_report(kept: DataFrame, k: int = TOP_K, by_session: bool = False) -> DataFrame:
+    """Per task and top category, the ``k`` sessions that clicked it most.
+    Clicks are spread by session first, unless ``kept`` is stored ``by_session``."""
     classified = classify_actions(kept)
     top = rank_categories(category_counts(classified, KEYS), k, KEYS)
     clicks = classified.where(F.col("kind") == "click").select(*KEYS, "session_id", "kind", "category_ids")
-    clicks = category_session_clicks(spread(clicks, ROWS_PER_TASK, *KEYS, "session_id"), KEYS)
-    return top_sessions_per_category(clicks, top, k, KEYS).select(
+    if not by_session:
+        clicks = spread(clicks, ROWS_PER_TASK, *KEYS, "session_id")
+    return top_sessions_per_category(category_session_clicks(clicks, KEYS), top, k, KEYS).select(
         "task_id", "category_id", "session_id", "click_count"
     )
 
 
-def page_conversion_report(kept: DataFrame, tasks: DataFrame) -> DataFrame:
-    """Per task, the single-hop conversion rate of each pair of its flow."""
-    return task_page_conversion(kept, tasks)
+def page_conversion_report(kept: DataFrame, tasks: DataFrame, by_session: bool = False) -> DataFrame:
+    """Per task, the single-hop conversion rate of each pair of its flow.
+    Actions are spread first, unless ``kept`` is stored ``by_session``."""
+    return task_page_conversion(kept, tasks, by_session)

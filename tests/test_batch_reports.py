@@ -166,6 +166,20 @@ def test_offline_run_writes_five_tables(spark, shop, scratch):
     }
 
 
+def test_offline_run_stores_each_action_once_for_all_tasks(spark, tmp_path):
+    created = dt.datetime(2018, 11, 28)
+    params = [(f"task-{i}", created, '{"targetPageFlow": "1,2"}') for i in range(3)]
+    shop = write_tables(spark, str(tmp_path / "shop"), user_visit_action=ACTIONS, user_info=USERS, task_params=params)
+    out = str(tmp_path / "out")
+    for runs in (1, 2):  # a second run replaces the stored actions and adds to the reports
+        summary = {r.report: r.row_count for r in run_offline_tasks(spark, shop, out).collect()}
+        assert summary["session_stat_info"] == summary["page_conversion"] == 3 * runs
+        stored = spark.read.parquet(f"{out}/kept_actions")
+        assert stored.count() == len(ACTIONS) - 1  # all but the unknown user's
+        assert {tuple(sorted(r.task_ids)) for r in stored.collect()} == {("task-0", "task-1", "task-2")}
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("kept_actions")]
+
+
 def test_registered_job_matches_operator(spark, shop):
     assert rows(B.page_conversion_report(spark, shop).select("from_page", "to_page", "hop_count")) == [
         (1, 2, 2),

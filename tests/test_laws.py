@@ -249,6 +249,7 @@ def test_page_hops_do_not_depend_on_bucket_width(spark, folder):
     spread = P.page_hops(actions.cache(), bucket_seconds=60, rows_per_task=100)
     assert spread.rdd.getNumPartitions() > actions.count() // 100
     assert rows(P.page_transition_counts(spread)) == wide
+    actions.unpersist()
 
 
 def _strict_docs(spark, folder):

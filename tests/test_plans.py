@@ -14,6 +14,7 @@ from shoplens import session
 from shoplens.operators.actions import ACTION_COLUMNS, valid_actions
 from shoplens.plans import batch as B
 from shoplens.plans import reports
+from shoplens.plans.offline import offline_reports, shared_action_set
 from shoplens.sources.tables import read_table
 from shoplens.sources.tasks import valid_tasks
 
@@ -114,6 +115,25 @@ def test_task_filter_equals_a_walk(spark, odd):
     assert Counter(map(tuple, B.filter_actions(spark, odd).collect())) == expected
 
 
+def test_offline_reports_shuffle_no_actions_by_session(spark, small, scratch):
+    tasks, kept = shared_action_set(spark, small, f"{scratch}/kept", "kept_of_plan_test")
+    assert rows(kept.select("task_id", *ACTION_COLUMNS)) == rows(B.filter_actions(spark, small))
+    for report in offline_reports(kept, tasks, read_table(spark, small, "task_params")).values():
+        dealt_by = re.findall(r"Exchange hashpartitioning\((.*?)\)", _plan(report))
+        assert dealt_by and not any("session_id" in columns for columns in dealt_by)
+    spark.sql("DROP TABLE kept_of_plan_test")
+
+
+def test_drawn_sessions_are_broadcast(spark, small):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = _plan(reports.session_sample_report(B.filter_actions(spark, small).transform(valid_actions)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert re.search(r"BroadcastHashJoin \[task_id#\d+, session_id#\d+\].*LeftSemi", plan)
+
+
 def test_session_clicks_are_counted_in_tasks_of_bounded_size(spark, small, monkeypatch):
     want = rows(B.category_top10_session_report(spark, small))
     dealt = []
